@@ -62,6 +62,21 @@ def has_coordinates(lat: Column, lng: Column) -> Column:
     return lat.isNotNull() & lng.isNotNull() & (lat != 0) & (lng != 0)
 
 
+def with_estimate(df, profile: Profile = DEFAULT_PROFILE):
+    """Add ``_ok``, ``_straight``, ``_raw``, ``_est_miles`` and ``_est_minutes`` from ``lat``/``lng``.
+
+    Each value is its own projection step, so the exact rounding (which reads
+    its input several times) reads a column instead of re-expanding the
+    distance formula; this keeps generated code small.
+    """
+    ok = has_coordinates(F.col("lat"), F.col("lng"))
+    staged = df.withColumn("_ok", ok).withColumn(
+        "_straight", F.when(F.col("_ok"), miles_from_origin(F.col("lat"), F.col("lng"), profile)))
+    staged = staged.withColumn("_raw", estimate_minutes(F.col("_straight"), profile))
+    return staged.withColumn("_est_miles", round_half_even_1(F.col("_straight"))) \
+        .withColumn("_est_minutes", round_half_even_1(F.col("_raw")))
+
+
 def drive_zone(minutes: Column, profile: Profile = DEFAULT_PROFILE) -> Column:
     """Zone label by exclusive upper bounds; NULL stays NULL."""
     expr = None

@@ -87,14 +87,12 @@ def drive_times(pending: DataFrame, routed: DataFrame, profile: Profile = DEFAUL
     Columns: id, drive_time_minutes, distance_miles, drive_zone, routed.
     Routed zones use the rounded minutes; estimated zones the unrounded ones.
     """
-    ok = geo.has_coordinates(F.col("lat"), F.col("lng"))
-    straight = geo.miles_from_origin(F.col("lat"), F.col("lng"), profile)
-    raw = geo.estimate_minutes(straight, profile)
-    joined = pending.select("id", "lat", "lng").join(routed, "id", "left")
+    joined = geo.with_estimate(pending.select("id", "lat", "lng"), profile).join(routed, "id", "left")
     is_routed = F.col("minutes").isNotNull()
-    minutes = F.when(is_routed, F.col("minutes")).when(ok, geo.round_half_even_1(raw))
-    miles = F.when(is_routed, F.col("miles")).when(ok, geo.round_half_even_1(straight))
-    zone = F.when(is_routed, geo.drive_zone(F.col("minutes"), profile)).when(ok, geo.drive_zone(raw, profile))
+    ok = F.col("_ok")
+    minutes = F.when(is_routed, F.col("minutes")).when(ok, F.col("_est_minutes"))
+    miles = F.when(is_routed, F.col("miles")).when(ok, F.col("_est_miles"))
+    zone = F.when(is_routed, geo.drive_zone(F.col("minutes"), profile)).when(ok, geo.drive_zone(F.col("_raw"), profile))
     return joined.select("id", minutes.alias("drive_time_minutes"), miles.alias("distance_miles"),
                          zone.alias("drive_zone"), is_routed.alias("routed"))
 

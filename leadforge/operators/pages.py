@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from leadforge.functions import html as H
 from leadforge.operators.classify import junk_email_condition
 from leadforge.operators.skew import DEFAULT_HOT_ROWS, lookup_join
+from leadforge.ordering import materialize
 from leadforge.profile import DEFAULT_PROFILE, Profile
 from leadforge.schemas import SIGNALS
 
@@ -118,8 +119,9 @@ def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile =
                                                site_base(F.col("website")).alias("base"))
     requests = site_requests(pending, profile)
     pages = best_pages(site_pages)
-    site_pages_df = requests.join(pages, "url").select("base", "listings", "path_no", "page", "url", "html")
-    distinct_pages = pages.join(requests.select("url"), "url", "left_semi")
+    requests = materialize(requests)
+    distinct_pages = materialize(pages.join(requests.select("url"), "url", "left_semi"))
+    site_pages_df = requests.join(distinct_pages, "url").select("base", "listings", "path_no", "page", "url", "html")
     emails = page_emails(distinct_pages, profile)
     descs = page_descriptions(distinct_pages, profile)
     signals = page_signal_elements(distinct_pages, profile)

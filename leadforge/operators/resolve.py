@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from leadforge.functions.geo import haversine_miles
 from leadforge.functions.keys import with_listing_keys
 from leadforge.operators.skew import DEFAULT_HOT_ROWS, lookup_join
+from leadforge.ordering import materialize
 from leadforge.profile import DEFAULT_PROFILE, Profile
 
 HOSPITAL_NOTE = "Hospital/health system"
@@ -127,7 +128,7 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
     Returns ``links`` (id, org1, org2, org3, organization_id), ``pass1``,
     ``after_pass2`` and ``organizations`` (the final organization table).
     """
-    keyed = keyed_listings(businesses, profile)
+    keyed = materialize(keyed_listings(businesses, profile))
     pass1 = orgs_by_domain(keyed, profile)
     with_org1 = lookup_join(keyed, pass1.select("domain", "org1", F.col("location_count").alias("_w")),
                             "domain", "_w", "left", hot_rows).drop("_w")
@@ -137,6 +138,7 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
         acting.select("phone_key", "address_key", F.col("seq").alias("grp_seq"), F.col("target")),
         ["phone_key", "address_key"], "left",
     ).withColumn("org2", F.coalesce(F.col("target"), F.col("org1")))
+    with_org2 = materialize(with_org2)
 
     targets = acting.groupBy("target").agg(
         F.max(F.struct("seq", "group_name", "is_new")).alias("_last"), F.sum("n").alias("_w"))

@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from leadforge.session import checkpoint_root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    expensive expressions (regex keys, parsed pages) are evaluated once and a
+    lost executor re-reads the checkpoint instead of recomputing upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` (which must be total)."""
