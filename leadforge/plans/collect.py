@@ -135,3 +135,17 @@ def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count("business_category").alias("with_last_column")).unionByName(
         o.agg(F.lit("organizations").alias("table_name"), F.count(F.lit(1)).alias("row_count"),
               F.count("distinct_location_count").alias("with_last_column")))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+CAPPED_SEARCHES_SQL = """
+SELECT query, nullif(included_type, '') AS included_type, count(*) AS runs, max(result_count) AS max_results,
+  max(searched_at) AS last_searched_at
+FROM search_log GROUP BY query, nullif(included_type, '') HAVING bool_or(coalesce(capped, false))
+"""
+
+LOAD_TABLE_SQL = """
+SELECT 'businesses' AS table_name, count(*) AS row_count, count(business_category) AS with_last_column FROM businesses
+UNION ALL
+SELECT 'organizations', count(*), count(distinct_location_count) FROM organizations
+"""

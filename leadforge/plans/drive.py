@@ -85,3 +85,7 @@ def enrich_drive_times_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     third = fresh_path(spark, "businesses-drive-rerun")
     run_drive_stage(spark, read_table(spark, second, "businesses"), rq, rs, third)
     return read_table(spark, third, "businesses").select("id", "drive_time_minutes", "distance_miles", "drive_zone")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+PENDING_DRIVE_TIMES_SQL = "SELECT id, lat, lng FROM businesses WHERE drive_time_minutes IS NULL"

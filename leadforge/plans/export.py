@@ -65,3 +65,56 @@ def export_top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     prospects = top_prospects(spark, data_dir)
     write_prospects_csv(prospects, spark)
     return prospects.select("rank", "id", "tier", "name", "phone", "group_rank")
+
+
+def _in_list(values) -> str:
+    return ", ".join("'" + v + "'" for v in values)
+
+
+_FIT = DEFAULT_PROFILE.category_fit
+
+# Reference SQL (DuckDB, tables as views under their names): tiers and the six-key rank.
+TIERED_LEADS_SQL = f"""
+WITH l AS (
+  SELECT b.id, b.business_category, b.drive_time_minutes AS d,
+         coalesce(b.rating, 0) AS r, coalesce(b.rating_count, 0) AS rc,
+         coalesce(nullif(o.distinct_location_count, 0), 1) AS locs,
+         (b.email IS NOT NULL AND b.email <> '') AS has_email,
+         coalesce(len(b.multi_location_signals), 0) > 0 AS sig
+  FROM businesses b LEFT JOIN organizations o ON b.organization_id = o.id
+), f AS (
+  SELECT *,
+    CASE WHEN business_category IN ({_in_list([c for c, v in _FIT.items() if v == 1])}) THEN 1
+         WHEN business_category IN ({_in_list([c for c, v in _FIT.items() if v == 2])}) THEN 2
+         WHEN business_category IN ({_in_list([c for c, v in _FIT.items() if v == 0])}) THEN 0
+         ELSE 3 END AS fit,
+    CASE WHEN d IS NULL THEN 0 WHEN d >= 10 AND d <= 25 THEN 2 ELSE 1 END AS ds
+  FROM l
+)
+SELECT *,
+  CASE WHEN fit = 0 OR d < 10 THEN 'D'
+       WHEN fit IN (1, 2) AND locs >= 2 AND d >= 10 THEN 'A'
+       WHEN fit IN (1, 2) AND (sig OR locs >= 2) THEN 'B'
+       WHEN fit IN (1, 2) AND d >= 10 AND r >= 4.0 AND rc >= 50 THEN 'B'
+       WHEN fit = 3 AND locs >= 2 AND d >= 10 THEN 'B'
+       ELSE 'C' END AS tier
+FROM f
+"""
+
+SCORE_TIERS_SQL = f"SELECT id, tier FROM ({TIERED_LEADS_SQL})"
+
+RANKED_LEADS_SQL = f"""
+SELECT id, tier, locs,
+  row_number() OVER (ORDER BY tier, locs DESC, ds DESC, has_email DESC, r DESC, rc DESC, id) AS rank
+FROM ({TIERED_LEADS_SQL})
+"""
+
+ELIGIBLE_PROSPECTS_SQL = f"""
+SELECT id, tier, d AS drive_time_minutes FROM ({TIERED_LEADS_SQL})
+WHERE tier IN ('A', 'B') AND (d IS NULL OR d <= 45)
+"""
+
+LEADS_WITH_ORGS_SQL = """
+SELECT b.id, b.organization_id, o.name AS org_name, o.location_count, o.distinct_location_count
+FROM businesses b LEFT JOIN organizations o ON b.organization_id = o.id
+"""

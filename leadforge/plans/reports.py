@@ -120,3 +120,49 @@ def audit_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality checks on the call list built from the stored tables."""
     return reports.audit_prospects(rank.top_prospects(_ranked(spark, data_dir)))
 
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports and audits.
+CATEGORY_COUNTS_SQL = """
+SELECT business_category, count(*) AS listings,
+  row_number() OVER (ORDER BY count(*) DESC, business_category) AS rank
+FROM businesses WHERE business_category IS NOT NULL GROUP BY business_category
+"""
+
+ZONE_COUNTS_SQL = """
+SELECT drive_zone, count(*) AS listings,
+  row_number() OVER (ORDER BY count(*) DESC, drive_zone) AS rank
+FROM businesses WHERE drive_zone IS NOT NULL GROUP BY drive_zone
+"""
+
+LISTING_STATS_SQL = """
+SELECT (SELECT count(*) FROM businesses) AS total,
+       (SELECT count(drive_time_minutes) FROM businesses) AS with_drive_time,
+       (SELECT count(*) FROM organizations WHERE location_count > 1) AS multi_location_orgs
+"""
+
+MULTI_LOCATION_REPORT_SQL = """
+SELECT row_number() OVER (ORDER BY distinct_location_count DESC NULLS LAST, location_count DESC NULLS LAST, id) AS rank,
+  id, name, website_domain, distinct_location_count, location_count
+FROM organizations WHERE location_count >= 2 OR distinct_location_count >= 2
+"""
+
+AUDIT_EMAILS_SQL = """
+SELECT 'shared' AS kind, email, CAST(NULL AS BIGINT) AS id, count(*) AS listings
+FROM businesses WHERE email IS NOT NULL AND email <> '' GROUP BY email HAVING count(*) > 2
+UNION ALL
+SELECT 'placeholder', email, id, 1 FROM businesses
+WHERE email ILIKE '%example%' OR email ILIKE '%user@domain%' OR email ILIKE '%xx@%' OR email ILIKE '%@wixpress%'
+"""
+
+AUDIT_CATEGORIES_SQL = """
+SELECT 'suspect_category' AS kind, id, name, business_category FROM businesses
+WHERE business_category IN ('cosmetic_spa', 'beauty_salon', 'hotel', 'institutional')
+UNION ALL
+SELECT 'oral_surgery_name', id, name, business_category FROM businesses WHERE name ILIKE '%oral surg%'
+"""
+
+AUDIT_LISTING_ORGS_SQL = """
+SELECT b.id, b.name, b.organization_id, o.name AS org_name
+FROM businesses b LEFT JOIN organizations o ON o.id = b.organization_id
+WHERE b.name ILIKE '%dental%'
+"""
