@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.operators import drive as ops
+from leadforge.ordering import global_row_number
 from leadforge.session import fresh_path
 from leadforge.sources.tables import load, read_table, write_snapshot
 
@@ -46,16 +47,18 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_drive_stage(spark: SparkSession, businesses: DataFrame, requests: DataFrame, responses: DataFrame,
-                    out_path: str, batch_ids: list[int] | None = None) -> DataFrame:
+                    out_path: str, batch_ids: DataFrame | None = None) -> DataFrame:
     """Time pending listings and write the updated table as a new snapshot at ``out_path``.
 
-    ``batch_ids`` limits the run to listings requested in those batches (a
-    run that stopped part-way); listings in no batch are handled by the full
-    run.  Returns the updates that were applied.
+    ``batch_ids`` (a one-column ``batch_id`` DataFrame) limits the run to
+    listings requested in those batches (a run that stopped part-way);
+    listings in no batch are handled by the full run.  The limit is a semi
+    join, so no list of batches passes through the driver.  Returns the
+    updates that were applied.
     """
     updates = _drive_updates(businesses, requests, responses)
     if batch_ids is not None:
-        chosen = requests.filter(F.col("batch_id").isin(batch_ids)).select("id").distinct()
+        chosen = requests.join(batch_ids, "batch_id", "left_semi").select("id")
         updates = updates.join(chosen, "id", "left_semi")
     write_snapshot(ops.apply_updates(businesses, updates, ops.DRIVE_COLUMNS), out_path)
     return updates
@@ -77,9 +80,11 @@ def enrich_drive_times_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     finds nothing new.
     """
     b, rq, rs = (load(spark, data_dir, n) for n in ("businesses", "route_requests", "route_responses"))
-    ids = sorted(r["batch_id"] for r in rq.select("batch_id").distinct().collect())
+    numbered = global_row_number(rq.select("batch_id").distinct(), [F.col("batch_id").asc()], "n")
+    total = rq.select(F.countDistinct("batch_id").alias("c")).first()["c"]
+    first_half = numbered.filter(F.col("n") <= F.lit(total // 2)).select("batch_id")
     first = fresh_path(spark, "businesses-drive-partial")
-    run_drive_stage(spark, b, rq, rs, first, ids[: len(ids) // 2])
+    run_drive_stage(spark, b, rq, rs, first, first_half)
     second = fresh_path(spark, "businesses-drive-resumed")
     run_drive_stage(spark, read_table(spark, first, "businesses"), rq, rs, second)
     third = fresh_path(spark, "businesses-drive-rerun")
