@@ -76,7 +76,7 @@ _FIT = DEFAULT_PROFILE.category_fit
 # Reference SQL (DuckDB, tables as views under their names): tiers and the six-key rank.
 TIERED_LEADS_SQL = f"""
 WITH l AS (
-  SELECT b.id, b.business_category, b.drive_time_minutes AS d,
+  SELECT b.id, b.name, b.business_category, b.drive_time_minutes AS d,
          coalesce(b.rating, 0) AS r, coalesce(b.rating_count, 0) AS rc,
          coalesce(nullif(o.distinct_location_count, 0), 1) AS locs,
          (b.email IS NOT NULL AND b.email <> '') AS has_email,

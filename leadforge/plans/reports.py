@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadforge.operators import rank, reports
+from leadforge.plans.export import TIERED_LEADS_SQL
 from leadforge.sources import csv_sinks
 from leadforge.sources.tables import load
 
@@ -166,3 +167,16 @@ SELECT b.id, b.name, b.organization_id, o.name AS org_name
 FROM businesses b LEFT JOIN organizations o ON o.id = b.organization_id
 WHERE b.name ILIKE '%dental%'
 """
+
+TIER_SUMMARY_SQL = f"""
+WITH c AS (SELECT tier, count(*) AS n FROM ({TIERED_LEADS_SQL}) GROUP BY tier)
+SELECT v.tier, coalesce(c.n, 0) AS leads,
+  (v.tier = 'A' AND (coalesce(c.n, 0) < 5 OR coalesce(c.n, 0) > 200)) AS warning
+FROM (VALUES ('A'), ('B'), ('C'), ('D')) v(tier) LEFT JOIN c USING (tier)
+"""
+
+LEAD_REPORT_AB_SQL = f"""
+SELECT row_number() OVER (ORDER BY tier, locs DESC, ds DESC, has_email DESC, r DESC, rc DESC, id) AS rank,
+  id, tier, name, d AS drive_time
+FROM ({TIERED_LEADS_SQL}) WHERE tier IN ('A', 'B')
+"""
