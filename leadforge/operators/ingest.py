@@ -55,11 +55,13 @@ def read_search_pages(search_responses: DataFrame) -> DataFrame:
 
     A repeated page counts once (earliest fetch).  A page stops its search
     when it failed, is not a JSON object, has no places, or has no next-page
-    token; a failed or unreadable stopping page adds nothing.  Columns:
+    token; a failed or unreadable stopping page adds nothing.  Pages without
+    a page number are skipped.  Columns:
     query, included_type, page_no, position, place_json.
     """
     earliest = F.coalesce(F.unix_micros("fetched_at"), F.lit(LATEST_MICROS).cast("long"))
-    pages = search_responses.groupBy("query", "included_type", "page_no").agg(
+    # A page without a number has no place in its search's order and is not read.
+    pages = search_responses.filter(F.col("page_no").isNotNull()).groupBy("query", "included_type", "page_no").agg(
         F.min(F.struct(earliest.alias("t"), F.col("http_status").alias("status"), F.col("body").alias("body")))
         .alias("p"))
     is_object = F.col("p.body").rlike(r"^\s*\{")
