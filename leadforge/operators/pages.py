@@ -7,8 +7,9 @@ Steps:
 1. pending listings -> distinct bases -> five candidate URLs per base;
 2. landed pages, one per URL (latest fetch, then smallest body), joined to
    the candidate URLs on the URL (both sides hash-partitioned by URL once);
-3. per page: emails, meta description, keyword links and headings, street
-   addresses — all regex expressions evaluated next to the scan;
+3. per page, in one projection over its HTML: emails, meta description,
+   links and headings, street addresses; only these small results are
+   materialized, never the HTML itself;
 4. per site: smallest email, first non-blank description in path order,
    ordered de-duplicated signals, distinct address count;
 5. per listing: a lookup join from listing to site that broadcasts only hot
@@ -62,26 +63,74 @@ def best_pages(site_pages: DataFrame) -> DataFrame:
         .select("url", F.col("_b.html").alias("html"))
 
 
-def page_emails(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def _meta_tags(visible: Column) -> Column:
+    """Name, property and content of every meta tag, in page order."""
+    metas = F.regexp_extract_all(visible, F.lit(H.META_PATTERN), 0)
+    return F.transform(metas, lambda t: F.struct(
+        H.attribute_value(t, "name").alias("name"), H.attribute_value(t, "property").alias("prop"),
+        H.attribute_value(t, "content").alias("content")))
+
+
+def _meta_description(tags: Column) -> Column:
+    """Content of the first name="description" meta tag, else of the first og:description one."""
+    by_name = F.filter(tags, lambda m: m["name"] == "description")
+    by_prop = F.filter(tags, lambda m: m["prop"] == "og:description")
+    return F.when(F.size(by_name) > 0, F.get(by_name, 0)).otherwise(F.get(by_prop, 0))["content"]
+
+
+def page_features(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Everything mined from a page, in one pass over its HTML.
+
+    Columns: url, emails, meta_content, links, headings, addresses.  Emails
+    and addresses are matched in the raw page; meta tags, links and headings
+    in the visible page (comments, scripts and styles removed).  Each value
+    that is read more than once (the visible page, the parsed meta tags) is
+    its own projection step, so it is computed once per page.  The result is
+    small next to the HTML, so callers can materialize it instead of pages.
+    """
+    visible = pages.select("url", "html", H.visible_html(F.col("html")).alias("_visible"))
+    emails = F.array_distinct(F.transform(F.regexp_extract_all(F.col("html"), F.lit(H.EMAIL_PATTERN), 0), F.lower))
+    mined = visible.select(
+        "url",
+        F.filter(emails, lambda e: ~junk_email_condition(e, profile)).alias("emails"),
+        _meta_tags(F.col("_visible")).alias("_metas"),
+        F.regexp_extract_all(F.col("_visible"), F.lit(H.LINK_PATTERN), 1).alias("links"),
+        F.regexp_extract_all(F.col("_visible"), F.lit(H.HEADING_PATTERN), 2).alias("headings"),
+        F.array_distinct(F.regexp_extract_all(F.col("html"), F.lit(H.address_pattern(profile)), 0)).alias("addresses"),
+    )
+    return mined.select("url", "emails", _meta_description(F.col("_metas")).alias("meta_content"), "links",
+                        "headings", "addresses")
+
+
+def emails_of(features: DataFrame) -> DataFrame:
     """Distinct lower-cased non-junk emails per page: url, email."""
-    found = pages.select("url", F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all(F.col("html"), F.lit(H.EMAIL_PATTERN), 0), F.lower))).alias("email"))
-    return found.filter(~junk_email_condition(F.col("email"), profile))
+    return features.select("url", F.explode("emails").alias("email"))
 
 
-def page_descriptions(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Meta description of each page: the name tag, or og:description only if no name tag exists."""
-    metas = F.regexp_extract_all(H.visible_html(F.col("html")), F.lit(H.META_PATTERN), 0)
-    parsed = F.transform(metas, lambda t: F.struct(
-        H.attribute_value(t, "name").alias("name"), H.attribute_value(t, "property").alias("prop"),
-        H.attribute_value(t, "content").alias("content")))
-    by_name = F.filter(parsed, lambda m: m["name"] == "description")
-    by_prop = F.filter(parsed, lambda m: m["prop"] == "og:description")
-    chosen = F.when(F.size(by_name) > 0, F.get(by_name, 0)).otherwise(F.get(by_prop, 0))
-    raw = pages.select("url", chosen["content"].alias("content")).filter(F.col("content").isNotNull())
-    decoded = _decode(raw, "content")
+def descriptions_of(features: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Non-blank meta description per page, decoded, stripped and cut: url, description."""
+    raw = features.select("url", F.col("meta_content").alias("content")).filter(F.col("content").isNotNull())
     text = F.substring(H.strip_text(F.col("content")), 1, profile.description_max_chars)
-    return decoded.select("url", text.alias("description")).filter(F.col("description") != "")
+    return _decode(raw, "content").select("url", text.alias("description")).filter(F.col("description") != "")
+
+
+def signal_elements_of(features: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Keyword links and headings per page: url, source, source_no, position, text."""
+    links = features.select("url", F.lit("website_link").alias("source"), F.lit(0).alias("source_no"),
+                            F.posexplode("links").alias("el", "frag"))
+    heads = features.select("url", F.lit("heading").alias("source"), F.lit(1).alias("source_no"),
+                            F.posexplode("headings").alias("el", "frag"))
+    elements = links.unionByName(heads).withColumn("text", H.inner_text(F.col("frag"))).drop("frag")
+    decoded = _decode(elements, "text").withColumn("text", H.strip_text(F.col("text")))
+    matches = decoded.filter(H.keyword_condition(F.col("text"), profile))
+    # Position among matching elements of the same source on one page.
+    w = Window.partitionBy("url", "source").orderBy("el")
+    return matches.withColumn("position", (F.row_number().over(w) - 1).cast("int")).drop("el")
+
+
+def addresses_of(features: DataFrame) -> DataFrame:
+    """Street-address strings matched in raw page text: url, address."""
+    return features.select("url", F.explode("addresses").alias("address"))
 
 
 def _decode(df: DataFrame, col: str) -> DataFrame:
@@ -92,25 +141,24 @@ def _decode(df: DataFrame, col: str) -> DataFrame:
     return plain.unionByName(coded)
 
 
+def page_emails(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Distinct lower-cased non-junk emails per page: url, email."""
+    return emails_of(page_features(pages, profile))
+
+
+def page_descriptions(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Meta description of each page: the name tag, or og:description only if no name tag exists."""
+    return descriptions_of(page_features(pages, profile), profile)
+
+
 def page_signal_elements(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Keyword links and headings per page: url, source, source_no, position, text."""
-    visible = H.visible_html(F.col("html"))
-    links = pages.select("url", F.lit("website_link").alias("source"), F.lit(0).alias("source_no"),
-                         F.posexplode(F.regexp_extract_all(visible, F.lit(H.LINK_PATTERN), 1)).alias("el", "frag"))
-    heads = pages.select("url", F.lit("heading").alias("source"), F.lit(1).alias("source_no"),
-                         F.posexplode(F.regexp_extract_all(visible, F.lit(H.HEADING_PATTERN), 2)).alias("el", "frag"))
-    elements = links.unionByName(heads).withColumn("text", H.inner_text(F.col("frag"))).drop("frag")
-    decoded = _decode(elements, "text").withColumn("text", H.strip_text(F.col("text")))
-    matches = decoded.filter(H.keyword_condition(F.col("text"), profile))
-    # Position among matching elements of the same source on one page.
-    w = Window.partitionBy("url", "source").orderBy("el")
-    return matches.withColumn("position", (F.row_number().over(w) - 1).cast("int")).drop("el")
+    return signal_elements_of(page_features(pages, profile), profile)
 
 
 def page_addresses(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Street-address strings matched in raw page text: url, address."""
-    return pages.select("url", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.col("html"), F.lit(H.address_pattern(profile)), 0))).alias("address"))
+    return addresses_of(page_features(pages, profile))
 
 
 def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> dict:
@@ -118,20 +166,20 @@ def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile =
     pending = pending_sites(businesses).select("id", "website", "email", "description", "multi_location_signals",
                                                site_base(F.col("website")).alias("base"))
     requests = site_requests(pending, profile)
-    pages = best_pages(site_pages)
     requests = materialize(requests)
-    distinct_pages = materialize(pages.join(requests.select("url"), "url", "left_semi"))
-    site_pages_df = requests.join(distinct_pages, "url").select("base", "listings", "path_no", "page", "url", "html")
-    emails = page_emails(distinct_pages, profile)
-    descs = page_descriptions(distinct_pages, profile)
-    signals = page_signal_elements(distinct_pages, profile)
-    addresses = page_addresses(distinct_pages, profile)
-    index = site_pages_df.select("base", "url", "path_no", "page")
+    wanted = best_pages(site_pages).join(requests.select("url"), "url", "left_semi")
+    features = materialize(page_features(wanted, profile))
+    site_pages_df = requests.join(wanted, "url").select("base", "listings", "path_no", "page", "url", "html")
+    emails = emails_of(features)
+    descs = descriptions_of(features, profile)
+    signals = signal_elements_of(features, profile)
+    addresses = addresses_of(features)
+    index = requests.join(features.select("url"), "url").select("base", "url", "path_no", "page")
 
     site_email = index.join(emails, "url").groupBy("base").agg(F.min("email").alias("email"))
     site_desc = index.join(descs, "url").groupBy("base").agg(
         F.min(F.struct("path_no", "description")).getField("description").alias("description"))
-    site_addr = site_pages_df.select("base").distinct().join(
+    site_addr = index.select("base").distinct().join(
         index.join(addresses, "url").groupBy("base").agg(F.count_distinct("address").alias("address_count")),
         "base", "left").select("base", F.coalesce("address_count", F.lit(0)).cast("long").alias("address_count"))
     ordered = index.join(signals, "url").select(
