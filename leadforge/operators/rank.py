@@ -77,9 +77,18 @@ def rank_order() -> list[Column]:
     ]
 
 
+# Listing columns that scoring, the call list and the lead reports read.  Ranking
+# materializes its input, so the raw place record, coordinates and other
+# columns no lead consumer reads are left out before it.
+LEAD_COLUMNS = [
+    "id", "name", "address", "phone", "website", "email", "description", "rating", "rating_count",
+    "drive_time_minutes", "drive_zone", "organization_id", "multi_location_signals", "business_category",
+]
+
+
 def ranked_leads(businesses: DataFrame, organizations: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """All leads with tier and a 1-based ``rank`` over the whole table."""
-    leads = score_tiers(leads_with_orgs(businesses, organizations), profile)
+    """All leads with tier and a 1-based ``rank`` over the whole table (the ``LEAD_COLUMNS`` plus scores)."""
+    leads = score_tiers(leads_with_orgs(businesses.select(*LEAD_COLUMNS), organizations), profile)
     return global_row_number(leads, rank_order(), "rank")
 
 

@@ -36,7 +36,9 @@ def lead_report(ranked: DataFrame) -> DataFrame:
 
 def lead_report_ab(ranked: DataFrame) -> DataFrame:
     """Tier A and B leads only, renumbered from 1, without dedup or drive limit."""
-    ab = ranked.filter(F.col("tier").isin("A", "B")).withColumnRenamed("rank", "lead_rank")
+    ab = ranked.filter(F.col("tier").isin("A", "B")).select(
+        F.col("rank").alias("lead_rank"), "id", "tier", "name", "business_category", "drive_time_minutes", "rating",
+        "rating_count", "locs")
     return lead_report(global_row_number(ab, [F.col("lead_rank")], "rank"))
 
 
