@@ -81,6 +81,52 @@ def parse_route_matrix(route_requests: DataFrame, route_responses: DataFrame,
     )
 
 
+def route_retry_batches(pending: DataFrame, route_requests: DataFrame, route_responses: DataFrame,
+                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Destinations of the stored batches that the next run must request again.
+
+    A batch is ``missing`` when no answer landed for its run and batch, and
+    ``failed`` when answers landed but none was a readable success; a
+    destination of an answered batch is ``no_route`` when no element was
+    kept for its index.  A listing is listed only while it has no drive time
+    and none of its requests was answered for it, once, at its first
+    (run, batch, index).  The listings are cut again into batches in that
+    order, so the next run asks only for them.
+
+    Columns: id, lat, lng, run_id, batch_id, destination_index, reason,
+    last_status (status of the latest answer, NULL if none), retry_batch,
+    retry_index.  Answers are reduced per batch and elements per destination
+    before any join, so the requests are joined to small tables once.
+    """
+    readable = (F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\[")
+    outcome = route_responses.groupBy("run_id", "batch_id").agg(
+        F.max(F.coalesce(readable, F.lit(False)).cast("int")).alias("_ok"),
+        F.max(F.struct(F.col("received_at"), F.col("http_status"))).getField("http_status").alias("last_status"),
+    )
+    kept = route_elements(route_responses).select("run_id", "batch_id", "destination_index").distinct() \
+        .withColumn("_kept", F.lit(True))
+    rows = route_requests.select("run_id", "batch_id", "destination_index", "id") \
+        .join(outcome, ["run_id", "batch_id"], "left") \
+        .join(kept, ["run_id", "batch_id", "destination_index"], "left")
+    reason = F.when(F.col("_ok").isNull(), F.lit("missing")).when(F.col("_ok") == 0, F.lit("failed")) \
+        .when(F.col("_kept").isNull(), F.lit("no_route"))
+    per_id = rows.withColumn("reason", reason).groupBy("id").agg(
+        F.min(F.col("reason").isNotNull()).alias("_all_unanswered"),
+        F.min(F.struct("run_id", "batch_id", "destination_index", "reason", "last_status")).alias("_first"),
+    ).filter(F.col("_all_unanswered"))
+    retry = pending.select("id", "lat", "lng").join(per_id, "id").select(
+        "id", "lat", "lng", *[F.col(f"_first.{c}").alias(c) for c in
+                              ("run_id", "batch_id", "destination_index", "reason", "last_status")])
+    numbered = global_row_number(retry, [F.col("run_id"), F.col("batch_id"), F.col("destination_index"),
+                                         F.col("id")], "_n")
+    size = profile.route_batch_size
+    return numbered.select(
+        "id", "lat", "lng", "run_id", "batch_id", "destination_index", "reason", "last_status",
+        F.floor((F.col("_n") - 1) / size).cast("long").alias("retry_batch"),
+        F.pmod(F.col("_n") - 1, F.lit(size)).cast("int").alias("retry_index"),
+    )
+
+
 def drive_times(pending: DataFrame, routed: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Per pending listing: the routed time if one came back, else the straight-line estimate.
 

@@ -50,6 +50,58 @@ def pending_searches(plan: DataFrame, search_log: DataFrame) -> DataFrame:
     return plan.join(done, cond, "left_anti")
 
 
+QUADRANTS = (("NE", 1, 1), ("NW", 1, -1), ("SE", -1, 1), ("SW", -1, -1))
+
+
+def search_split_plan(search_log: DataFrame, plan: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Four narrower searches for every logged search that hit the result cap.
+
+    A capped search's circle of radius r is covered by four circles of radius
+    r * sqrt(2) / 2 around the centres of its quadrant squares, r / 2 north or
+    south and r / 2 east or west of the centre: each quadrant square of side
+    r lies inside its circumscribed circle.  The centre and radius come from
+    the latest capped log row that has them (by searched_at, then id), else
+    from the planned search of the same query and type; a search with neither
+    keeps its four rows with NULL centres.
+
+    Columns: query, included_type, split_no, quadrant, center_lat,
+    center_lng, radius_meters, parent_lat, parent_lng, parent_radius_meters,
+    max_results.
+    """
+    log = search_log.withColumn("included_type", search_type_key(F.col("included_type")))
+    located = F.col("lat").isNotNull() & F.col("lng").isNotNull() & F.col("radius_meters").isNotNull()
+    capped = F.coalesce(F.col("capped"), F.lit(False))
+    groups = log.groupBy("query", "included_type").agg(
+        F.max(capped.cast("int")).alias("_c"),
+        F.max(F.col("result_count")).alias("max_results"),
+        F.max(F.when(capped & located, F.struct(F.col("searched_at"), F.col("id"), F.col("lat"), F.col("lng"),
+                                               F.col("radius_meters")))).alias("_at"),
+    ).filter(F.col("_c") == 1)
+    planned = plan.select(F.col("query").alias("_q"), F.col("included_type").alias("_t"), "center_lat", "center_lng",
+                          F.col("radius_meters").alias("_r"))
+    cond = (groups["query"] == planned["_q"]) & groups["included_type"].eqNullSafe(planned["_t"])
+    parents = groups.join(planned, cond, "left").select(
+        "query", "included_type", "max_results",
+        F.coalesce(F.col("_at.lat"), F.col("center_lat")).alias("parent_lat"),
+        F.coalesce(F.col("_at.lng"), F.col("center_lng")).alias("parent_lng"),
+        F.when(F.col("_at").isNotNull(), F.col("_at.radius_meters")).otherwise(F.col("_r"))
+        .alias("parent_radius_meters"),
+    )
+    quads = F.array(*[F.struct(F.lit(i).alias("split_no"), F.lit(q).alias("quadrant"), F.lit(ns).alias("ns"),
+                               F.lit(ew).alias("ew")) for i, (q, ns, ew) in enumerate(QUADRANTS, start=1)])
+    metres_per_degree = profile.earth_radius_miles * profile.metres_per_mile * 3.141592653589793 / 180.0
+    half = F.col("parent_radius_meters") / F.lit(2.0)
+    d_lat = half / F.lit(metres_per_degree)
+    d_lng = half / (F.lit(metres_per_degree) * F.cos(F.radians(F.col("parent_lat"))))
+    return parents.select("*", F.inline(quads)).select(
+        "query", "included_type", "split_no", "quadrant",
+        (F.col("parent_lat") + F.col("ns") * d_lat).alias("center_lat"),
+        (F.col("parent_lng") + F.col("ew") * d_lng).alias("center_lng"),
+        F.ceil(F.col("parent_radius_meters") * F.lit(2 ** 0.5 / 2)).cast("long").alias("radius_meters"),
+        "parent_lat", "parent_lng", "parent_radius_meters", "max_results",
+    )
+
+
 def read_search_pages(search_responses: DataFrame) -> DataFrame:
     """Places of each search's landed pages, up to its first stopping page.
 

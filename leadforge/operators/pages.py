@@ -63,6 +63,30 @@ def best_pages(site_pages: DataFrame) -> DataFrame:
         .select("url", F.col("_b.html").alias("html"))
 
 
+def site_fetch_gaps(pending: DataFrame, site_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Fetch state of each candidate URL of each pending site.
+
+    ``landed``: a status-200 fetch with a body exists (the page mining
+    reads); ``failed``: fetched, but no such fetch; ``missing``: never
+    fetched.  ``last_status`` is the status of the latest fetch (NULL when
+    missing) and ``fetches`` the number of fetches.  Fetches are reduced to
+    one small row per URL before the join, so the HTML never moves.
+
+    Columns: base, listings, path_no, url, status, last_status, fetches.
+    """
+    usable = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    per_url = site_pages.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.max(F.coalesce(usable, F.lit(False)).cast("int")).alias("_ok"),
+        F.max(F.struct(F.col("fetched_at"), F.col("http_status"))).getField("http_status").alias("last_status"),
+    )
+    joined = site_requests(pending, profile).join(per_url, "url", "left")
+    status = F.when(F.col("fetches").isNull(), F.lit("missing")).when(F.col("_ok") == 1, F.lit("landed")) \
+        .otherwise(F.lit("failed"))
+    return joined.select("base", "listings", "path_no", "url", status.alias("status"), "last_status",
+                         F.coalesce(F.col("fetches"), F.lit(0)).alias("fetches"))
+
+
 def _meta_tags(visible: Column) -> Column:
     """Name, property and content of every meta tag, in page order."""
     metas = F.regexp_extract_all(visible, F.lit(H.META_PATTERN), 0)

@@ -127,6 +127,12 @@ def capped_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     ).filter(F.col("_c") == 1).drop("_c")
 
 
+def search_split_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four narrower follow-up searches covering each capped search's circle."""
+    plan = ops.search_plan(load(spark, data_dir, "metro_areas"))
+    return ops.search_split_plan(load(spark, data_dir, "search_log"), plan)
+
+
 def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the stored listing and organization snapshots and of their last-added column."""
     b = load(spark, data_dir, "businesses")

@@ -29,6 +29,12 @@ def parse_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_route_matrix(load(spark, data_dir, "route_requests"), load(spark, data_dir, "route_responses"))
 
 
+def route_retry_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending listings whose stored routing batch failed, never came back or had no route, re-batched."""
+    b, rq, rs = (load(spark, data_dir, n) for n in ("businesses", "route_requests", "route_responses"))
+    return ops.route_retry_batches(ops.pending_drive_times(b), rq, rs)
+
+
 def _drive_updates(businesses: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     return ops.drive_times(ops.pending_drive_times(businesses), ops.parse_route_matrix(requests, responses))
 
