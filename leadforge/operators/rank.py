@@ -14,23 +14,30 @@ from pyspark.sql import functions as F
 from leadforge.functions.geo import drive_score
 from leadforge.functions.keys import phone_key, provider_flag
 from leadforge.functions.labels import category_fit
+from leadforge.operators.skew import DEFAULT_HOT_ROWS, lookup_join
 from leadforge.ordering import global_row_number
 from leadforge.profile import DEFAULT_PROFILE, Profile
 
 
-def leads_with_orgs(businesses: DataFrame, organizations: DataFrame) -> DataFrame:
+def leads_with_orgs(businesses: DataFrame, organizations: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every listing with its organization's name and counts (left join on id).
 
-    Organization ids are unique, so no listing is dropped or repeated.
+    Organization ids are unique, so no listing is dropped or repeated.  One
+    chain's organization can own a large share of all listings, so the
+    stored ``location_count`` routes its rows to a broadcast of the few
+    large organizations and all others to a shuffle join.
     """
     orgs = organizations.select(
-        F.col("id").alias("_org_id"),
+        F.col("id").alias("organization_id"),
         F.col("name").alias("org_name"),
         F.col("website_domain"),
         F.col("location_count"),
         F.col("distinct_location_count"),
+        F.col("location_count").alias("_w"),
     )
-    return businesses.join(orgs, businesses["organization_id"] == orgs["_org_id"], "left").drop("_org_id")
+    joined = lookup_join(businesses, orgs, "organization_id", "_w", "left", hot_rows)
+    return joined.select(*businesses.columns, "org_name", "website_domain", "location_count",
+                         "distinct_location_count")
 
 
 def _locs(distinct_location_count: Column) -> Column:

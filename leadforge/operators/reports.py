@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadforge.functions.keys import provider_pattern
 from leadforge.functions.labels import category_label
+from leadforge.operators.skew import DEFAULT_HOT_ROWS, lookup_join
 from leadforge.ordering import global_row_number
 from leadforge.profile import DEFAULT_PROFILE, Profile
 
@@ -50,16 +51,21 @@ def multi_location_report(organizations: DataFrame) -> DataFrame:
     return ranked.select("rank", "id", "name", "website_domain", "distinct_location_count", "location_count")
 
 
-def organization_rollup(businesses: DataFrame, organizations: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def organization_rollup(businesses: DataFrame, organizations: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Multi-location organizations with members: first category and distinct raw addresses.
 
     Addresses are ordered by the smallest member id carrying each and joined
     by a bare comma; the list is the report's content, so it grows with the
-    organization by nature.
+    organization by nature.  Addresses are made distinct per organization
+    before the list is built, so a chain's row count never reaches one task,
+    only its number of distinct address strings.
     """
     multi = organizations.filter((F.col("location_count") >= 2) | (F.col("distinct_location_count") >= 2))
-    members = businesses.select(F.col("organization_id").alias("oid"), "id", "address", "business_category") \
-        .join(multi.select(F.col("id").alias("oid")), "oid", "left_semi")
+    members = lookup_join(
+        businesses.select(F.col("organization_id").alias("oid"), "id", "address", "business_category"),
+        multi.select(F.col("id").alias("oid"), F.col("location_count").alias("_w")), "oid", "_w", "left_semi",
+        hot_rows)
     cats = members.filter(F.col("business_category").isNotNull()).groupBy("oid").agg(
         F.min(F.struct("id", "business_category")).getField("business_category").alias("first_category"))
     addrs = members.filter(F.col("address").isNotNull()).groupBy("oid", "address").agg(F.min("id").alias("first_id")) \
@@ -88,11 +94,16 @@ def count_by(df: DataFrame, column: str, count_name: str = "listings") -> DataFr
 
 def listing_stats(businesses: DataFrame, organizations: DataFrame) -> DataFrame:
     """One row: listings, listings with a drive time, organizations with more than one listing."""
-    b = businesses.agg(F.count(F.lit(1)).alias("total"), F.count("drive_time_minutes").alias("with_drive_time"))
-    o = organizations.agg(F.count_if(F.col("location_count") > 1).alias("multi_location_orgs"))
-    return b.crossJoin(o).select(
-        F.col("total").cast("long"), F.col("with_drive_time").cast("long"),
-        F.coalesce("multi_location_orgs", F.lit(0)).cast("long").alias("multi_location_orgs"))
+    # Both tables feed one global aggregate, each row tagged by its source,
+    # so the single output row exists even when both tables are empty.
+    b = businesses.select(F.lit(True).alias("_listing"), F.col("drive_time_minutes").isNotNull().alias("_timed"),
+                          F.lit(False).alias("_multi"))
+    o = organizations.select(F.lit(False).alias("_listing"), F.lit(False).alias("_timed"),
+                             F.coalesce(F.col("location_count") > 1, F.lit(False)).alias("_multi"))
+    return b.unionByName(o).agg(
+        F.count_if("_listing").cast("long").alias("total"),
+        F.count_if("_timed").cast("long").alias("with_drive_time"),
+        F.count_if("_multi").cast("long").alias("multi_location_orgs"))
 
 
 def tier_summary(tiered: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -132,11 +143,14 @@ def audit_org_names(organizations: DataFrame, profile: Profile = DEFAULT_PROFILE
     return organizations.filter(F.col("name").rlike(provider_pattern(profile))).select("id", "name", "location_count")
 
 
-def audit_listing_orgs(businesses: DataFrame, organizations: DataFrame, fragment: str = "dental") -> DataFrame:
+def audit_listing_orgs(businesses: DataFrame, organizations: DataFrame, fragment: str = "dental",
+                       hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """The organization of every listing whose name contains ``fragment`` (ignoring ASCII case)."""
     hits = businesses.filter(F.col("name").ilike(f"%{fragment}%")).select("id", "name", "organization_id")
-    orgs = organizations.select(F.col("id").alias("organization_id"), F.col("name").alias("org_name"))
-    return hits.join(orgs, "organization_id", "left").select("id", "name", "organization_id", "org_name")
+    orgs = organizations.select(F.col("id").alias("organization_id"), F.col("name").alias("org_name"),
+                                F.col("location_count").alias("_w"))
+    return lookup_join(hits, orgs, "organization_id", "_w", "left", hot_rows).select(
+        "id", "name", "organization_id", "org_name")
 
 
 def audit_prospects(prospects: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -81,33 +81,38 @@ def run_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
                                   "business_category", "organization_id")
 
 
+def _metric_rows(stage: str, agg: DataFrame) -> DataFrame:
+    """Turn a one-row aggregate into (stage, metric, value) rows, one per column."""
+    rows = F.array(*[F.struct(F.lit(stage).alias("stage"), F.lit(m).alias("metric"), F.col(m).cast("long").alias("value"))
+                     for m in agg.columns])
+    return agg.select(F.inline(rows))
+
+
 def _counter_rows(spark: SparkSession, e: dict, prospects: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Each stage's counters as its own small aggregate; the results are stacked, never paired."""
     updates = e["drive_updates"]
     merged = e["site_merge"]
     drive_counts = updates.agg(
         F.count_if(F.col("drive_time_minutes").isNotNull()).alias("rows_timed"),
         F.count_if(F.col("routed")).alias("rows_routed"))
     site_counts = merged.agg(
+        F.lit(e["sites_pending"]).cast("long").alias("sites_scanned"),
         F.count_if(F.col("email").isNotNull()).alias("emails_found"),
         F.count_if(F.col("description").isNotNull()).alias("descriptions_found"),
         F.count_if(F.coalesce(F.size("multi_location_signals"), F.lit(0)) > 0).alias("signals_found"))
+    cleaned = spark.range(1).select(F.lit(e["emails_cleaned"]).cast("long").alias("emails_cleaned"))
     orgs = e["organizations"].agg(
         F.count_if((F.col("location_count") >= 2) | F.col("notes").contains("website signals")
                    | (F.col("notes") == resolve.NAME_NOTE)).alias("multi_location_groups"))
-    eligible_groups = rank.pick_representative(eligible).agg(F.count(F.lit(1)).alias("prospects_before_dedup"))
+    before = rank.pick_representative(eligible).agg(F.count(F.lit(1)).alias("prospects_before_dedup"))
     after = prospects.agg(F.count(F.lit(1)).alias("prospects_after_dedup"))
-    one = drive_counts.crossJoin(site_counts).crossJoin(orgs).crossJoin(eligible_groups).crossJoin(after) \
-        .withColumn("sites_scanned", F.lit(e["sites_pending"]).cast("long")) \
-        .withColumn("emails_cleaned", F.lit(e["emails_cleaned"]).cast("long"))
-    stages = {
-        "rows_timed": "drive_times", "rows_routed": "drive_times", "sites_scanned": "websites",
-        "emails_found": "websites", "descriptions_found": "websites", "signals_found": "websites",
-        "emails_cleaned": "clean_emails", "multi_location_groups": "organizations",
-        "prospects_before_dedup": "export", "prospects_after_dedup": "export",
-    }
-    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(m).alias("metric"), F.col(m).cast("long").alias("value"))
-                     for m, s in stages.items()])
-    return one.select(F.inline(rows))
+    parts = [_metric_rows("drive_times", drive_counts), _metric_rows("websites", site_counts),
+             _metric_rows("clean_emails", cleaned), _metric_rows("organizations", orgs),
+             _metric_rows("export", before), _metric_rows("export", after)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
