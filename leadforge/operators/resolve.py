@@ -134,10 +134,13 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
                             "domain", "_w", "left", hot_rows).drop("_w")
 
     acting = _phone_address_groups(with_org1)
-    with_org2 = with_org1.join(
-        acting.select("phone_key", "address_key", F.col("seq").alias("grp_seq"), F.col("target")),
-        ["phone_key", "address_key"], "left",
-    ).withColumn("org2", F.coalesce(F.col("target"), F.col("org1")))
+    # A central phone at one building can gather a large share of all
+    # listings, so big groups are attached by broadcast, the rest by shuffle.
+    with_org2 = lookup_join(
+        with_org1,
+        acting.select("phone_key", "address_key", F.col("seq").alias("grp_seq"), F.col("target"), F.col("n").alias("_w")),
+        ["phone_key", "address_key"], "_w", "left", hot_rows,
+    ).drop("_w").withColumn("org2", F.coalesce(F.col("target"), F.col("org1")))
     with_org2 = materialize(with_org2)
 
     targets = acting.groupBy("target").agg(

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_ROWS = 1_000_000
 
 
-def lookup_join(big: DataFrame, small: DataFrame, key: str, weight: str | None, how: str = "left",
+def lookup_join(big: DataFrame, small: DataFrame, key: str | list[str], weight: str | None, how: str = "left",
                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Join ``small`` (unique on ``key``) onto ``big``.
+    """Join ``small`` (unique on ``key``, one column or several) onto ``big``.
 
     ``weight`` is a column of ``small`` estimating how many ``big`` rows carry
     each key (a stored count may be stale; it only routes rows).  Without one
@@ -27,10 +27,15 @@ def lookup_join(big: DataFrame, small: DataFrame, key: str, weight: str | None,
     """
     if weight is None:
         return big.join(small, key, how)
+    keys = [key] if isinstance(key, str) else list(key)
     hot = small.filter(F.col(weight) >= hot_rows)
-    hot_keys = hot.select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot"))
-    flagged = big.join(F.broadcast(hot_keys), big[key] == hot_keys["_hot_key"], "left").drop("_hot_key")
-    hot_part = flagged.filter(F.col("_is_hot").isNotNull()).drop("_is_hot").join(F.broadcast(hot), key, how)
+    hot_keys = hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.lit(True).alias("_is_hot"))
+    match = None
+    for k in keys:
+        eq = big[k] == hot_keys[f"_hot_{k}"]
+        match = eq if match is None else match & eq
+    flagged = big.join(F.broadcast(hot_keys), match, "left").drop(*[f"_hot_{k}" for k in keys])
+    hot_part = flagged.filter(F.col("_is_hot").isNotNull()).drop("_is_hot").join(F.broadcast(hot), keys, how)
     cold_small = small.filter(F.col(weight).isNull() | (F.col(weight) < hot_rows))
-    cold_part = flagged.filter(F.col("_is_hot").isNull()).drop("_is_hot").join(cold_small, key, how)
+    cold_part = flagged.filter(F.col("_is_hot").isNull()).drop("_is_hot").join(cold_small, keys, how)
     return hot_part.unionByName(cold_part)
