@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,8 @@ def test_listing_stats_on_empty_tables(spark):
     assert [tuple(r) for r in got] == [(0, 0, 0)]
 
 
-def test_rollup_first_category_and_addresses(spark):
+@pytest.mark.parametrize("hot_rows", [1, 10**6])
+def test_rollup_first_category_and_addresses(spark, hot_rows):
     b = listing_rows(spark, [
         dict(id=3, place_id="c", name="c", organization_id=5, address="B st", business_category=None),
         dict(id=1, place_id="a", name="a", organization_id=5, address="A st", business_category="dentist"),
@@ -54,7 +57,7 @@ def test_rollup_first_category_and_addresses(spark):
     o = org_rows(spark, [dict(id=5, name="Org", location_count=3, distinct_location_count=None),
                          dict(id=6, name="Solo", location_count=1, distinct_location_count=1),
                          dict(id=7, name="Empty", location_count=4, distinct_location_count=2)])
-    got = [r.asDict() for r in reports.organization_rollup(b, o).collect()]
+    got = [r.asDict() for r in reports.organization_rollup(b, o, hot_rows=hot_rows).collect()]
     assert got == [dict(rank=1, id=5, org_name="Org", domain=None, distinct_locations=1, total_entries=3,
                         category="Dentist", addresses="A st,B st")]
     ml = [r["id"] for r in reports.multi_location_report(o).orderBy("rank").collect()]

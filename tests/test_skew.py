@@ -22,7 +22,9 @@ def frames(spark):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.select(*sorted(df.columns)).collect())
+    """Rows as tuples in a fixed order that tolerates NULLs."""
+    return sorted((tuple(r) for r in df.select(*sorted(df.columns)).collect()),
+                  key=lambda r: tuple((v is None, repr(v)) for v in r))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
@@ -55,3 +57,17 @@ def test_leads_keep_every_listing_once(spark, hot_rows):
     assert sorted(tuple(r) for r in got.collect()) == [
         (1, 10, "Chain", "chain.test", 3, 2), (2, 10, "Chain", "chain.test", 3, 2), (3, 10, "Chain", "chain.test", 3, 2),
         (4, 11, "Solo", None, None, None), (5, None, None, None, None, None), (6, 99, None, None, None, None)]
+
+
+@pytest.mark.parametrize("odd", [True, False])
+def test_org_lookups_do_not_depend_on_the_hot_threshold(spark, data_root, odd):
+    import os
+
+    from leadforge.operators import reports
+    from leadforge.sources.tables import load
+
+    folder = os.path.join(data_root, "odd" if odd else "sf0.001")
+    b, o = load(spark, folder, "businesses"), load(spark, folder, "organizations")
+    for job in (lambda h: rank.leads_with_orgs(b, o, h), lambda h: reports.audit_listing_orgs(b, o, hot_rows=h),
+                lambda h: reports.organization_rollup(b, o, hot_rows=h)):
+        assert _rows(job(1)) == _rows(job(10**6))
