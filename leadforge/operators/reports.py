@@ -1,14 +1,13 @@
 """Reports over leads and organizations, and data-quality audits.
 
-Small aggregated outputs (one row per category, zone or tier) are numbered
-with an unpartitioned window: their size is bounded by the number of
-distinct labels, not by the number of listings.  Listing-sized reports use
-the distributed ``global_row_number``.
+Every numbered report uses the distributed ``global_row_number``, also the
+per-value counts: stored categories are free text from earlier runs, so
+their number has no bound that would justify a single-task window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.functions.keys import provider_pattern
@@ -22,11 +21,6 @@ PLACEHOLDER_FRAGMENTS = ("example", "user@domain", "xx@", "@wixpress")
 OFF_CATEGORY_WORDS = ("spa", "salon", "hotel", "gym")
 
 
-def _small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Rank a frame whose size is bounded by a label count (not by listings)."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-
-
 def lead_report(ranked: DataFrame) -> DataFrame:
     """All leads in rank order with numeric drive time, rating and reviews (zeros kept)."""
     return ranked.select(
@@ -89,7 +83,7 @@ def organization_rollup(businesses: DataFrame, organizations: DataFrame, profile
 def count_by(df: DataFrame, column: str, count_name: str = "listings") -> DataFrame:
     """Rows per non-NULL value, largest first, ties by value; 1-based rank."""
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    return _small_rank(counts, [F.col(count_name).desc(), F.col(column).asc()])
+    return global_row_number(counts, [F.col(count_name).desc(), F.col(column).asc()])
 
 
 def listing_stats(businesses: DataFrame, organizations: DataFrame) -> DataFrame:
