@@ -158,8 +158,8 @@ def addresses_of(features: DataFrame) -> DataFrame:
 
 
 def _decode(df: DataFrame, col: str) -> DataFrame:
-    """Decode entities only in rows that contain '&', keeping the rest on the JVM."""
-    has_amp = F.col(col).contains("&")
+    """Decode entities only in rows that contain '&', keeping the rest (NULL included) on the JVM."""
+    has_amp = F.coalesce(F.col(col).contains("&"), F.lit(False))
     plain = df.filter(~has_amp)
     coded = df.filter(has_amp).withColumn(col, H.unescape_entities(F.col(col)))
     return plain.unionByName(coded)
@@ -185,8 +185,26 @@ def page_addresses(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Data
     return addresses_of(page_features(pages, profile))
 
 
+def page_values(features: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per page, the values a site keeps: url, email (smallest), description, addresses.
+
+    Computed without a shuffle from the mined features, so one join to the
+    site index brings all of them to their site at once.
+    """
+    content = features.select("url", F.array_min("emails").alias("email"),
+                              F.col("meta_content").alias("content"), "addresses")
+    text = F.nullif(F.substring(H.strip_text(F.col("content")), 1, profile.description_max_chars), F.lit(""))
+    return _decode(content, "content").select("url", "email", text.alias("description"), "addresses")
+
+
 def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> dict:
-    """Per-site and per-page results for every pending listing's website."""
+    """Per-site and per-page results for every pending listing's website.
+
+    The site index (base, url) is joined once to the per-page values; a single
+    aggregate per base then gives the smallest email, the first description
+    in path order and the distinct address count.  Signals keep their own
+    join, since they are many rows per page.
+    """
     pending = pending_sites(businesses).select("id", "website", "email", "description", "multi_location_signals",
                                                site_base(F.col("website")).alias("base"))
     requests = site_requests(pending, profile)
@@ -194,18 +212,16 @@ def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile =
     wanted = best_pages(site_pages).join(requests.select("url"), "url", "left_semi")
     features = materialize(page_features(wanted, profile))
     site_pages_df = requests.join(wanted, "url").select("base", "listings", "path_no", "page", "url", "html")
-    emails = emails_of(features)
-    descs = descriptions_of(features, profile)
     signals = signal_elements_of(features, profile)
-    addresses = addresses_of(features)
     index = requests.join(features.select("url"), "url").select("base", "url", "path_no", "page")
 
-    site_email = index.join(emails, "url").groupBy("base").agg(F.min("email").alias("email"))
-    site_desc = index.join(descs, "url").groupBy("base").agg(
-        F.min(F.struct("path_no", "description")).getField("description").alias("description"))
-    site_addr = index.select("base").distinct().join(
-        index.join(addresses, "url").groupBy("base").agg(F.count_distinct("address").alias("address_count")),
-        "base", "left").select("base", F.coalesce("address_count", F.lit(0)).cast("long").alias("address_count"))
+    per_page = requests.select("base", "url", "path_no").join(page_values(features, profile), "url")
+    site = per_page.select("base", "email", "path_no", "description", F.explode_outer("addresses").alias("address")) \
+        .groupBy("base").agg(
+            F.min("email").alias("email"),
+            F.min(F.when(F.col("description").isNotNull(), F.struct("path_no", "description")))
+            .getField("description").alias("description"),
+            F.count_distinct("address").cast("long").alias("address_count"))
     ordered = index.join(signals, "url").select(
         "base", "text", F.struct("path_no", "source_no", "position", "source", "page").alias("o"))
     firsts = ordered.groupBy("base", "text").agg(F.min("o").alias("o"))
@@ -214,22 +230,24 @@ def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile =
         F.struct(F.col("o.source").alias("source"), F.col("text").alias("text"), F.col("o.page").alias("page"),
                  F.lit(None).cast("long").alias("count")).alias("sig")))).alias("l"))
     link_lists = link_lists.select("base", F.transform("l", lambda x: x["sig"]).alias("sigs"))
-    addr_sig = site_addr.filter(F.col("address_count") >= profile.address_signal_min).select(
-        "base", F.array(F.struct(F.lit("address_count").alias("source"), F.lit(None).cast("string").alias("text"),
-                                 F.lit(None).cast("string").alias("page"),
-                                 F.col("address_count").alias("count"))).alias("asig"))
     empty = F.array().cast(SIGNALS)
-    site_signals = link_lists.join(addr_sig, "base", "full").select(
-        "base", F.concat(F.coalesce("sigs", empty), F.coalesce("asig", empty)).alias("signals"))
+    addr_sig = F.when(F.col("address_count") >= profile.address_signal_min, F.array(F.struct(
+        F.lit("address_count").alias("source"), F.lit(None).cast("string").alias("text"),
+        F.lit(None).cast("string").alias("page"), F.col("address_count").alias("count")))).otherwise(empty)
+    # Every base with signal elements has pages, so ``site`` holds all bases.
+    with_signals = site.join(link_lists, "base", "left").select(
+        "base", "email", "description", "address_count",
+        F.concat(F.coalesce("sigs", empty), addr_sig).alias("signals"))
     return {
         "pending": pending,
         "site_pages": site_pages_df,
         "page_signals": signals,
         "index": index,
-        "email": site_email,
-        "description": site_desc,
-        "address_count": site_addr,
-        "signals": site_signals,
+        "email": site.filter(F.col("email").isNotNull()).select("base", "email"),
+        "description": site.filter(F.col("description").isNotNull()).select("base", "description"),
+        "address_count": site.select("base", "address_count"),
+        "signals": with_signals.filter(F.size("signals") > 0).select("base", "signals"),
+        "site": with_signals,
         "weights": requests.select("base", "listings").distinct(),
     }
 
@@ -248,8 +266,8 @@ def enrich_from_sites(businesses: DataFrame, site_pages: DataFrame, profile: Pro
     A found value overwrites; nothing found keeps the stored value.
     """
     mined = mine_sites(businesses, site_pages, profile)
-    site = mined["email"].join(mined["description"], "base", "full").join(mined["signals"], "base", "full")
-    site = site.withColumnRenamed("email", "new_email").withColumnRenamed("description", "new_desc")
+    site = mined["site"].select("base", F.col("email").alias("new_email"), F.col("description").alias("new_desc"),
+                                "signals")
     joined = mined["pending"].join(per_listing(mined["pending"], site, mined["weights"], hot_rows).drop("base"),
                                    "id", "left")
     has_sigs = F.coalesce(F.size("signals"), F.lit(0)) > 0
