@@ -129,22 +129,28 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
     ``after_pass2`` and ``organizations`` (the final organization table).
     """
     keyed = materialize(keyed_listings(businesses, profile))
-    pass1 = orgs_by_domain(keyed, profile)
+    # One row per domain; read by the lookup below, the organization table and callers.
+    pass1 = materialize(orgs_by_domain(keyed, profile))
     with_org1 = lookup_join(keyed, pass1.select("domain", "org1", F.col("location_count").alias("_w")),
                             "domain", "_w", "left", hot_rows).drop("_w")
 
     acting = _phone_address_groups(with_org1)
     # A central phone at one building can gather a large share of all
     # listings, so big groups are attached by broadcast, the rest by shuffle.
+    # The group's name and kind ride along, so the targets below come from
+    # the materialized rows instead of recomputing the groups.
     with_org2 = lookup_join(
         with_org1,
-        acting.select("phone_key", "address_key", F.col("seq").alias("grp_seq"), F.col("target"), F.col("n").alias("_w")),
+        acting.select("phone_key", "address_key", F.col("seq").alias("grp_seq"), "target", "group_name", "is_new",
+                      F.col("n").alias("_w")),
         ["phone_key", "address_key"], "_w", "left", hot_rows,
     ).drop("_w").withColumn("org2", F.coalesce(F.col("target"), F.col("org1")))
     with_org2 = materialize(with_org2)
 
-    targets = acting.groupBy("target").agg(
-        F.max(F.struct("seq", "group_name", "is_new")).alias("_last"), F.sum("n").alias("_w"))
+    # A group's rows are exactly its members, so the row count is the sum of group sizes.
+    targets = with_org2.filter(F.col("grp_seq").isNotNull()).groupBy("target").agg(
+        F.max(F.struct(F.col("grp_seq").alias("seq"), "group_name", "is_new")).alias("_last"),
+        F.count(F.lit(1)).alias("_w"))
     targets = targets.select(
         F.col("target"), F.col("_last.seq").alias("last_seq"), F.col("_last.group_name").alias("group_name"),
         F.col("_last.is_new").alias("is_new"), "_w")
