@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadforge.ordering import global_row_number
+from leadforge.ordering import global_row_number, materialize
 from leadforge.profile import DEFAULT_PROFILE, Profile
 from leadforge.schemas import BUSINESSES, PLACE, SEARCH_PAGE
 
@@ -231,7 +231,8 @@ def collect(metro_areas: DataFrame, search_log: DataFrame, search_responses: Dat
     plan = search_plan(metro_areas, profile)
     pending = pending_searches(plan, search_log)
     places = parse_places(read_search_pages(search_responses))
-    runnable = runnable_places(pending, places)
+    # Read by the insert and by the per-search counts; parsed once.
+    runnable = materialize(runnable_places(pending, places))
     landed = search_responses.select(F.col("query").alias("_q"), search_type_key(F.col("included_type")).alias("_t")) \
         .distinct()
     ran = pending.join(landed, (pending["query"] == landed["_q"]) & pending["included_type"].eqNullSafe(landed["_t"]),
