@@ -212,20 +212,29 @@ def relink(businesses: DataFrame, links: DataFrame) -> DataFrame:
         .select(*businesses.columns)
 
 
-def close_address_pairs(keyed: DataFrame, pass1: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def close_address_pairs(keyed: DataFrame, pass1: DataFrame | None = None,
+                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Different buildings of one domain lying closer than the threshold; nothing is merged.
 
     Each building sits at its lowest-id listing.  Points are bucketed into 3-D
     grid cells one threshold wide on a sphere of the earth's radius (valid at
     the poles and the date line); a point is compared only with the 27 cells
     around it, so no domain is paired all-against-all.
+
+    The organization name comes from ``pass1`` when given; otherwise the
+    name choice (a max) is taken per building in the same aggregate and
+    maxed again per domain, so the listings are read once.
     """
     thr = profile.close_pair_miles
     r = profile.earth_radius_miles
-    sites = keyed.filter(F.col("domain").isNotNull()).groupBy("domain", "address_key").agg(
-        F.min(F.struct("id", "lat", "lng")).alias("_p"))
-    sites = sites.select("domain", "address_key", F.col("_p.id").alias("pid"), F.col("_p.lat").alias("lat"),
-                         F.col("_p.lng").alias("lng"))
+    buildings = keyed.filter(F.col("domain").isNotNull()).groupBy("domain", "address_key").agg(
+        F.min(F.struct("id", "lat", "lng")).alias("_p"), F.max(name_choice()).alias("_best"))
+    if pass1 is None:
+        names = buildings.groupBy("domain").agg(F.max("_best").getField("name").alias("org_name"))
+    else:
+        names = pass1.select("domain", F.col("name").alias("org_name"))
+    sites = buildings.select("domain", "address_key", F.col("_p.id").alias("pid"), F.col("_p.lat").alias("lat"),
+                             F.col("_p.lng").alias("lng"))
     sites = sites.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull() & (F.col("lat") != 0)
                          & (F.col("lng") != 0))
     lat_r, lng_r = F.radians("lat"), F.radians("lng")
@@ -245,7 +254,7 @@ def close_address_pairs(keyed: DataFrame, pass1: DataFrame, profile: Profile = D
     miles = F.when(first_is_a, haversine_miles(F.col("lat_a"), F.col("lng_a"), F.col("lat_b"), F.col("lng_b"), r)) \
         .otherwise(haversine_miles(F.col("lat_b"), F.col("lng_b"), F.col("lat_a"), F.col("lng_a"), r))
     close = pairs.withColumn("miles", miles).filter(F.col("miles") < thr)
-    named = close.join(pass1.select("domain", F.col("name").alias("org_name")), "domain")
+    named = close.join(names, "domain")
     return named.select("domain", "key_a", "key_b", "org_name",
                         F.floor(F.col("miles") * F.lit(1609)).cast("long").alias("metres"))
 

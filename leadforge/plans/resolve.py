@@ -63,5 +63,4 @@ def organization_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_address_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible duplicate buildings of one domain lying very close together."""
-    keyed = _keyed(spark, data_dir)
-    return ops.close_address_pairs(keyed, ops.orgs_by_domain(keyed))
+    return ops.close_address_pairs(_keyed(spark, data_dir))
