@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from leadforge.operators import rank
+from leadforge.operators import rank, reports
 from leadforge.operators.skew import lookup_join
+from leadforge.sources.tables import load
 
 
 @pytest.fixture(scope="module")
@@ -61,11 +64,6 @@ def test_leads_keep_every_listing_once(spark, hot_rows):
 
 @pytest.mark.parametrize("odd", [True, False])
 def test_org_lookups_do_not_depend_on_the_hot_threshold(spark, data_root, odd):
-    import os
-
-    from leadforge.operators import reports
-    from leadforge.sources.tables import load
-
     folder = os.path.join(data_root, "odd" if odd else "sf0.001")
     b, o = load(spark, folder, "businesses"), load(spark, folder, "organizations")
     for job in (lambda h: rank.leads_with_orgs(b, o, h), lambda h: reports.audit_listing_orgs(b, o, hot_rows=h),
