@@ -151,9 +151,12 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
     targets = with_org2.filter(F.col("grp_seq").isNotNull()).groupBy("target").agg(
         F.max(F.struct(F.col("grp_seq").alias("seq"), "group_name", "is_new")).alias("_last"),
         F.count(F.lit(1)).alias("_w"))
-    targets = targets.select(
+    # A targeted organization's rows are its merged group rows plus, for an
+    # existing one, its pass-1 members; that sum routes the lookups below.
+    targets = targets.join(pass1.select(F.col("org1").alias("target"), F.col("location_count").alias("_pw")),
+                           "target", "left").select(
         F.col("target"), F.col("_last.seq").alias("last_seq"), F.col("_last.group_name").alias("group_name"),
-        F.col("_last.is_new").alias("is_new"), "_w")
+        F.col("_last.is_new").alias("is_new"), (F.col("_w") + F.coalesce(F.col("_pw"), F.lit(0))).alias("_w"))
 
     # Members of each targeted organization when its last group ran.
     stayed = with_org2.select(F.col("org2").alias("target"), "address_key").filter(F.col("target").isNotNull())
@@ -162,9 +165,10 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
         .select(F.col("org1").alias("target"), "address_key", "grp_seq"),
         targets.select("target", "last_seq", "_w"), "target", "_w", "inner", hot_rows,
     ).filter(F.col("grp_seq") > F.col("last_seq")).select("target", "address_key")
-    recount = stayed.unionByName(left_later).join(targets.select("target"), "target", "left_semi") \
-        .groupBy("target").agg(F.count(F.lit(1)).alias("location_count"),
-                               F.count_distinct("address_key").alias("distinct_location_count"))
+    members = lookup_join(stayed.unionByName(left_later), targets.select("target", "_w"), "target", "_w",
+                          "left_semi", hot_rows)
+    recount = members.groupBy("target").agg(F.count(F.lit(1)).alias("location_count"),
+                                            F.count_distinct("address_key").alias("distinct_location_count"))
 
     survivors = with_org2.filter(F.col("org2").isNotNull()).select(F.col("org2").alias("id")).distinct()
     pass1_orgs = pass1.select(
