@@ -31,6 +31,7 @@ from leadforge.functions.keys import with_listing_keys
 from leadforge.operators.skew import DEFAULT_HOT_ROWS, lookup_join
 from leadforge.ordering import materialize
 from leadforge.profile import DEFAULT_PROFILE, Profile
+from leadforge.sources.tables import spread_scan
 
 HOSPITAL_NOTE = "Hospital/health system"
 SIGNALS_NOTE = "Multi-location via website signals"
@@ -51,7 +52,7 @@ def keyed_listings(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
         "id", "name", "address", "phone", "website", "lat", "lng",
         (F.coalesce(F.size("multi_location_signals"), F.lit(0)) > 0).alias("has_signals"),
     )
-    return with_listing_keys(base, profile)
+    return with_listing_keys(spread_scan(base), profile)
 
 
 def orgs_by_domain(keyed: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

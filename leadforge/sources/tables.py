@@ -48,3 +48,19 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a new snapshot; the path must be new so readers never see a half-written table."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the session has cores.
+
+    Per-row regex work (listing keys, classification) runs in the scan's
+    tasks.  A small table stored as one file with one row group is read by
+    one task, so its rows are dealt round-robin over the cores first.  A
+    large table already splits into at least that many partitions and is
+    returned unchanged, without a shuffle.  Select the needed columns before
+    calling, so only they move.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -8,7 +8,7 @@ import pytest
 
 from leadforge.operators import rank, reports
 from leadforge.operators.skew import lookup_join
-from leadforge.sources.tables import load
+from leadforge.sources.tables import load, spread_scan
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +69,13 @@ def test_org_lookups_do_not_depend_on_the_hot_threshold(spark, data_root, odd):
     for job in (lambda h: rank.leads_with_orgs(b, o, h), lambda h: reports.audit_listing_orgs(b, o, hot_rows=h),
                 lambda h: reports.organization_rollup(b, o, hot_rows=h)):
         assert _rows(job(1)) == _rows(job(10**6))
+
+
+def test_spread_scan_keeps_rows_and_leaves_wide_inputs_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_scan(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, numPartitions=cores + 1)
+    assert spread_scan(wide) is wide
