@@ -31,7 +31,6 @@ from leadforge.functions.keys import with_listing_keys
 from leadforge.operators.skew import DEFAULT_HOT_ROWS, lookup_join
 from leadforge.ordering import materialize
 from leadforge.profile import DEFAULT_PROFILE, Profile
-from leadforge.sources.tables import spread_scan
 
 HOSPITAL_NOTE = "Hospital/health system"
 SIGNALS_NOTE = "Multi-location via website signals"
@@ -39,6 +38,9 @@ NAME_NOTE = "Matched by name similarity"
 
 ORG_COLUMNS = ["id", "name", "website_domain", "location_count", "notes", "distinct_location_count"]
 
+# Listing columns that resolution reads.
+KEY_INPUTS = ["id", "name", "address", "phone", "website", "lat", "lng", "multi_location_signals"]
+
 
 def name_choice() -> Column:
     """Ordering struct for the organization name: practice names first, then longest, then earliest."""
@@ -49,10 +51,8 @@ def name_choice() -> Column:
 def keyed_listings(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Listing columns resolution needs, with the keys computed once."""
     base = businesses.select(
-        "id", "name", "address", "phone", "website", "lat", "lng",
-        (F.coalesce(F.size("multi_location_signals"), F.lit(0)) > 0).alias("has_signals"),
-    )
-    return with_listing_keys(spread_scan(base), profile)
+        *KEY_INPUTS[:-1], (F.coalesce(F.size("multi_location_signals"), F.lit(0)) > 0).alias("has_signals"))
+    return with_listing_keys(base, profile)
 
 
 def orgs_by_domain(keyed: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

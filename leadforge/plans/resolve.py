@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.operators import resolve as ops
-from leadforge.sources.tables import load
+from leadforge.sources.tables import load_spread
+
+
+def _key_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_spread(spark, data_dir, "businesses", ops.KEY_INPUTS)
 
 
 def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.keyed_listings(load(spark, data_dir, "businesses"))
+    return ops.keyed_listings(_key_inputs(spark, data_dir))
 
 
 def orgs_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +47,17 @@ def orgs_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_by_phone_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organization table after the phone-plus-building merge (before name groups)."""
-    return ops.resolve(load(spark, data_dir, "businesses"))["after_pass2"]
+    return ops.resolve(_key_inputs(spark, data_dir))["after_pass2"]
 
 
 def resolve_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt organization table after all three passes."""
-    return ops.resolve(load(spark, data_dir, "businesses"))["organizations"]
+    return ops.resolve(_key_inputs(spark, data_dir))["organizations"]
 
 
 def organization_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final organization of every listing, with the pass that set it."""
-    links = ops.resolve(load(spark, data_dir, "businesses"))["links"]
+    links = ops.resolve(_key_inputs(spark, data_dir))["links"]
     return links.select(
         "id", "organization_id",
         F.when(F.col("org3").isNotNull(), F.lit(3)).when(

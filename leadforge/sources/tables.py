@@ -51,16 +51,21 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the session has cores.
+    """A fresh table scan over at least as many partitions as the session has cores.
 
     Per-row regex work (listing keys, classification) runs in the scan's
     tasks.  A small table stored as one file with one row group is read by
     one task, so its rows are dealt round-robin over the cores first.  A
     large table already splits into at least that many partitions and is
-    returned unchanged, without a shuffle.  Select the needed columns before
-    calling, so only they move.
+    returned unchanged, without a shuffle.  Only for plain scans: counting
+    the partitions of a plan with a shuffle would run that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """``columns`` of a stored table, spread over the cores for per-row work (see ``spread_scan``)."""
+    return spread_scan(load(spark, data_dir, name).select(*columns))
