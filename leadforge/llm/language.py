@@ -87,15 +87,16 @@ def fit_languages(docs: DataFrame, per_language: int = 400, landmarks: int = 60,
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
     rows.sort(key=lambda row: (row.lang, bytes(row.grams)))
-    texts = _presence([np.frombuffer(row.grams, "<i4") for row in rows])
+    texts = [np.frombuffer(row.grams, "<i4") for row in rows]
     own = np.array([languages.index(row.lang) for row in rows])
     pick = np.concatenate([np.flatnonzero(own == k)[np.linspace(0, (own == k).sum() - 1, min(landmarks, (own == k).sum())).astype(int)]
                            for k in range(len(languages))])
-    marks = texts[pick]
+    marks = _presence([texts[k] for k in pick])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     good = values > 1e-6 * values[-1]
     whiten = vectors[:, good] / np.sqrt(values[good])
-    mapped = (texts @ marks.T) @ whiten
+    kernel = np.concatenate([_presence(texts[k:k + ROWS]) @ marks.T for k in range(0, len(texts), ROWS)])
+    mapped = kernel @ whiten
     target = np.where(own[:, None] == np.arange(len(languages)), 1.0, -1.0)
     fitted = np.linalg.solve(mapped.T @ mapped + ridge * len(rows) / 100 * np.eye(mapped.shape[1]), mapped.T @ target)
     return LanguageModel(languages, (marks.T @ (whiten @ fitted)).astype(np.float32))
