@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.llm import decontaminate, language, packing, passages, simhash
+from leadforge.llm.members import mark_possible
 from leadforge.session import fresh_path, table_path
 
 #: Below this score no learned language claims a text.
@@ -65,18 +66,21 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [passages.without_words(text, [(s["start_word"], s["end_word"]) for s in spans])
+            texts = [passages.without_words(text or "", [(s["start_word"], s["end_word"]) for s in spans])
                      for text, spans in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist())]
             rows = batch.drop_columns(["_spans"])
             rows = rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
             if "n_chars" in rows.schema.names:
                 sizes = pa.array(np.fromiter(map(len, texts), np.int64, len(texts))).cast(batch["n_chars"].type)
                 rows = rows.set_column(rows.schema.get_field_index("n_chars"), "n_chars", sizes)
-            yield rows.filter(pa.array([not text.isspace() and text != "" for text in texts], pa.bool_()))
+            left = [not spans or text.strip() != "" for text, spans in zip(texts, batch["_spans"].to_pylist())]
+            yield rows.filter(pa.array(left, pa.bool_()))
 
     stored = _stored(spans, "shared-passages")
-    touched = docs.join(stored, "doc_id").select(*docs.columns, "_spans").mapInArrow(cut, schema)
-    return docs.join(stored, "doc_id", "left_anti").select(docs.columns).union(touched)
+    marked = mark_possible(docs, stored, "doc_id", "_possible")
+    joined = marked.where("_possible").join(stored, "doc_id", "left").select(
+        *docs.columns, F.coalesce("_spans", F.array().cast(stored.schema["_spans"].dataType)).alias("_spans"))
+    return marked.where("not _possible").select(docs.columns).union(joined.mapInArrow(cut, schema))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
