@@ -79,9 +79,9 @@ def count_grams(docs: DataFrame) -> DataFrame:
             for first in range(0, len(batch), 256):
                 streams = [_grams(_stream(_words(text.as_py()))) for text in batch["text"].slice(first, 256)]
                 held.append(_counted(np.concatenate(streams)))
-                if sum(len(keys) for keys, _ in held) > 4 * HELD:
+                if sum(len(keys) for keys, _ in held) > 8 * HELD:
                     held = [_counted(*(np.concatenate(x) for x in zip(*held)))]
-                    if len(held[0][0]) > HELD:
+                    if len(held[0][0]) > 4 * HELD:
                         yield emit(*held.pop())
         if held:
             yield emit(*_counted(*(np.concatenate(x) for x in zip(*held))))
@@ -213,7 +213,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, common_share: float = 1e-5, spelling: float = 0.3) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, common_share: float = 1e-6, spelling: float = 0.3) -> DataFrame:
     """Score every text of ``docs`` with a model of all texts of ``training``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: tokens of the text with

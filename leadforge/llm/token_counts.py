@@ -22,7 +22,7 @@ def attribute(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> np
     A token that crosses a boundary goes to the section of its first byte (``first``), or to the
     one that holds most of its bytes, the earliest of equals (``most``).
     """
-    token_starts = np.r_[0, token_ends[:-1]]
+    token_starts = np.r_[0, token_ends][:-1].astype(np.int64)
     section = np.searchsorted(section_ends, token_starts, "right")
     if rule == "most":
         last = np.searchsorted(section_ends, token_ends, "left")
@@ -55,7 +55,7 @@ def section_tokens(docs: DataFrame, folder: str, separator: str = "\n", rule: st
                 section_ends = np.cumsum(sizes[:-1] if len(sizes) > 1 and not sizes[-1] else sizes)
                 token_ends = np.cumsum(encoder.sizes[encoder.encode(text)])
                 section = attribute(token_ends, section_ends, rule)
-                starts = np.r_[0, token_ends[:-1]]
+                starts = np.r_[0, token_ends][:-1]
                 inner = section_ends[:-1]
                 crossed = np.searchsorted(inner, token_ends, "left") > np.searchsorted(inner, starts, "right")
                 n = len(section_ends)
