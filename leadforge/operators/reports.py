@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadforge.functions.keys import provider_pattern
+from leadforge.functions.keys import phone_key, provider_pattern
 from leadforge.functions.labels import category_label
 from leadforge.operators.skew import DEFAULT_HOT_ROWS, lookup_join
 from leadforge.ordering import global_row_number
@@ -152,15 +152,14 @@ def audit_prospects(prospects: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
 
     Columns: check, id, name, detail.  An empty result is a clean list.
     """
-    phone = F.col("phone")
-    repeated = prospects.filter(phone.isNotNull() & (phone != "")).groupBy("phone").agg(
-        F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    rep_rows = prospects.join(repeated, "phone").select(
-        F.lit("repeated_phone").alias("check"), "id", "name", F.concat(F.lit("phone "), phone).alias("detail"))
+    keyed = prospects.withColumn("_phone", phone_key(F.col("phone")))
+    repeated = keyed.filter(F.col("_phone") != "").groupBy("_phone").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rep_rows = keyed.join(repeated, "_phone").select(
+        F.lit("repeated_phone").alias("check"), "id", "name", F.concat(F.lit("phone "), F.col("phone")).alias("detail"))
     text = F.lower(F.concat_ws(" ", F.col("name"), category_label(F.col("business_category"), profile)))
     off = F.lit(False)
     for word in OFF_CATEGORY_WORDS:
-        off = off | text.rlike(rf"\b{word}")
+        off = off | text.rlike(rf"\b{word}s?\b")
     off = off & ~(text.contains("med spa") & ~text.rlike(r"\b(salon|hotel|gym)"))
     off_rows = prospects.filter(off).select(F.lit("off_category").alias("check"), "id", "name",
                                             category_label(F.col("business_category"), profile).alias("detail"))

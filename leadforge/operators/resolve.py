@@ -267,11 +267,16 @@ def close_address_pairs(keyed: DataFrame, pass1: DataFrame | None = None,
 def approx_distinct_locations(keyed: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated buildings per domain from mergeable sketches.
 
-    The sketch is exact while a domain has few distinct keys and has about
-    0.8% relative standard error beyond, so very large shared domains need no
-    exact distinct shuffle.
+    The empty key counts as one building.  Domains with fewer than 100 listings
+    are counted exactly.  Beyond, a sketch with about 0.8% relative standard
+    error saves large shared domains the exact distinct shuffle.
     """
-    return keyed.filter(F.col("domain").isNotNull()).groupBy("domain").agg(
+    named = keyed.filter(F.col("domain").isNotNull()).select(
+        "domain", F.when(F.col("address_key") == "", F.lit(" ")).otherwise(F.col("address_key")).alias("building"))
+    sketched = named.groupBy("domain").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("address_key", lg_k)).alias("_est"),
-    ).select("domain", "listings", F.greatest(F.col("_est").cast("double"), F.lit(1.0)).alias("est_locations"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("building", lg_k)).alias("_est"))
+    small = sketched.filter("listings < 100").select("domain")
+    exact = named.join(small, "domain", "left_semi").groupBy("domain").agg(F.count_distinct("building").alias("_exact"))
+    return sketched.join(exact, "domain", "left").select(
+        "domain", "listings", F.greatest(F.coalesce("_exact", "_est").cast("double"), F.lit(1.0)).alias("est_locations"))

@@ -59,8 +59,10 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New log rows of this collect run."""
-    return _collect(spark, data_dir)["log_rows"].drop("search_seq")
+    """New log rows of this collect run, stored after its listings."""
+    tables = [load(spark, data_dir, name) for name in ("metro_areas", "search_log", "search_responses", "businesses")]
+    done = run_collect(spark, *tables, fresh_path(spark, "businesses-logged"), fresh_path(spark, "search-log"))
+    return done["log_rows"].drop("search_seq")
 
 
 def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:

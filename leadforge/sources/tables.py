@@ -26,14 +26,20 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one stored snapshot.
 
     A missing snapshot reads as an empty table and an older snapshot that
-    lacks columns gets them as typed NULLs; values are never changed.
+    lacks columns gets them as typed NULLs; values are never changed.  A path
+    that exists but can't be read, such as a half-written snapshot, is an error.
     """
-    schema = TABLES[name]
+    return conform(read_if_present(spark, path, TABLES[name]), TABLES[name])
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The parquet table at ``path``, or an empty one under ``schema`` if there is no such path."""
     try:
-        raw = spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return conform(raw, schema)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
