@@ -102,14 +102,14 @@ def search_split_plan(search_log: DataFrame, plan: DataFrame, profile: Profile =
     )
 
 
-def read_search_pages(search_responses: DataFrame) -> DataFrame:
-    """Places of each search's landed pages, up to its first stopping page.
+def search_pages(search_responses: DataFrame) -> DataFrame:
+    """Each search's landed pages that are read, up to its first stopping page.
 
     A repeated page counts once (earliest fetch).  A page stops its search
     when it failed, is not a JSON object, has no places, or has no next-page
     token; a failed or unreadable stopping page adds nothing.  Pages without
-    a page number are skipped.  Columns:
-    query, included_type, page_no, position, place_json.
+    a page number are skipped.  Columns: query, included_type, page_no,
+    fetched_micros (``LATEST_MICROS`` if unknown), places.
     """
     earliest = F.coalesce(F.unix_micros("fetched_at"), F.lit(LATEST_MICROS).cast("long"))
     # A page without a number has no place in its search's order and is not read.
@@ -118,7 +118,7 @@ def read_search_pages(search_responses: DataFrame) -> DataFrame:
         .alias("p"))
     is_object = F.col("p.body").rlike(r"^\s*\{")
     parsed = pages.select(
-        "query", "included_type", "page_no", F.col("p.status").alias("status"),
+        "query", "included_type", "page_no", F.col("p.t").alias("fetched_micros"), F.col("p.status").alias("status"),
         F.when(is_object, F.from_json(F.col("p.body"), SEARCH_PAGE)).alias("doc"))
     failed = F.coalesce(F.col("status") != 200, F.lit(True)) | F.col("doc").isNull()
     no_places = F.coalesce(F.size("doc.places"), F.lit(0)) <= 0
@@ -128,8 +128,13 @@ def read_search_pages(search_responses: DataFrame) -> DataFrame:
     kept = flagged.join(firsts.withColumnRenamed("query", "_q").withColumnRenamed("included_type", "_t"),
                         (flagged["query"] == F.col("_q")) & flagged["included_type"].eqNullSafe(F.col("_t")), "left") \
         .filter(F.col("stop_at").isNull() | (F.col("page_no") <= F.col("stop_at"))).filter(~F.col("failed"))
-    return kept.select("query", "included_type", "page_no",
-                       F.posexplode("doc.places").alias("position", "place_json"))
+    return kept.select("query", "included_type", "page_no", "fetched_micros", F.col("doc.places").alias("places"))
+
+
+def read_search_pages(search_responses: DataFrame) -> DataFrame:
+    """One row per place on the pages of ``search_pages``: query, included_type, page_no, position, place_json."""
+    return search_pages(search_responses).select(
+        "query", "included_type", "page_no", F.posexplode("places").alias("position", "place_json"))
 
 
 def _text_default(c: Column) -> Column:

@@ -63,6 +63,11 @@ def best_pages(site_pages: DataFrame) -> DataFrame:
         .select("url", F.col("_b.html").alias("html"))
 
 
+def wanted_pages(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """The usable page of each requested URL; pages of other URLs go before any page is compared."""
+    return best_pages(site_pages.join(requests.select("url"), "url", "left_semi"))
+
+
 def site_fetch_gaps(pending: DataFrame, site_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Fetch state of each candidate URL of each pending site.
 
@@ -209,9 +214,8 @@ def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile =
                                                site_base(F.col("website")).alias("base"))
     requests = site_requests(pending, profile)
     requests = materialize(requests)
-    wanted = best_pages(site_pages).join(requests.select("url"), "url", "left_semi")
+    wanted = wanted_pages(requests, site_pages)
     features = materialize(page_features(wanted, profile))
-    site_pages_df = requests.join(wanted, "url").select("base", "listings", "path_no", "page", "url", "html")
     signals = signal_elements_of(features, profile)
     index = requests.join(features.select("url"), "url").select("base", "url", "path_no", "page")
 
@@ -240,7 +244,6 @@ def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile =
         F.concat(F.coalesce("sigs", empty), addr_sig).alias("signals"))
     return {
         "pending": pending,
-        "site_pages": site_pages_df,
         "page_signals": signals,
         "index": index,
         "email": site.filter(F.col("email").isNotNull()).select("base", "email"),
@@ -259,21 +262,27 @@ def per_listing(pending: DataFrame, site_result: DataFrame, weights: DataFrame,
     return lookup_join(pending.select("id", "base"), weighted, "base", "listings", "inner", hot_rows).drop("listings")
 
 
-def enrich_from_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile = DEFAULT_PROFILE,
-                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Pending listings with mined values merged in: id, email, description, multi_location_signals.
-
-    A found value overwrites; nothing found keeps the stored value.
-    """
+def site_values(businesses: DataFrame, site_pages: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Pending listings with their stored values and those found on their site: new_email, new_desc, signals."""
     mined = mine_sites(businesses, site_pages, profile)
     site = mined["site"].select("base", F.col("email").alias("new_email"), F.col("description").alias("new_desc"),
                                 "signals")
-    joined = mined["pending"].join(per_listing(mined["pending"], site, mined["weights"], hot_rows).drop("base"),
-                                   "id", "left")
+    return mined["pending"].join(per_listing(mined["pending"], site, mined["weights"], hot_rows).drop("base"), "id", "left")
+
+
+def merge_site_values(found: DataFrame) -> DataFrame:
+    """``site_values`` merged: a found value overwrites, nothing found keeps the stored value."""
     has_sigs = F.coalesce(F.size("signals"), F.lit(0)) > 0
-    return joined.select(
+    return found.select(
         "id",
         F.coalesce("new_email", "email").alias("email"),
         F.coalesce("new_desc", "description").alias("description"),
         F.when(has_sigs, F.col("signals")).otherwise(F.col("multi_location_signals")).alias("multi_location_signals"),
     )
+
+
+def enrich_from_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Pending listings with mined values merged in: id, email, description, multi_location_signals."""
+    return merge_site_values(site_values(businesses, site_pages, profile, hot_rows))

@@ -93,10 +93,24 @@ LEAD_COLUMNS = [
 ]
 
 
-def ranked_leads(businesses: DataFrame, organizations: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """All leads with tier and a 1-based ``rank`` over the whole table (the ``LEAD_COLUMNS`` plus scores)."""
-    leads = score_tiers(leads_with_orgs(businesses.select(*LEAD_COLUMNS), organizations), profile)
-    return global_row_number(leads, rank_order(), "rank")
+# Of these, what choosing and deduplicating the call list reads, besides the scores.
+CALL_COLUMNS = ["id", "name", "phone", "organization_id", "drive_time_minutes"]
+SCORES = ["tier", "locs", "dscore", "has_email", "rating0", "reviews0"]
+
+
+def tiered_leads(businesses: DataFrame, organizations: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """All leads with organization, scores and tier, in no order."""
+    return score_tiers(leads_with_orgs(businesses.select(*LEAD_COLUMNS), organizations), profile)
+
+
+def ranked_leads(businesses: DataFrame, organizations: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                 columns: list[str] | None = None) -> DataFrame:
+    """All leads with tier and a 1-based ``rank`` over the whole table.
+
+    Only ``columns`` and the scores go through the sort (all lead columns if None).
+    """
+    leads = tiered_leads(businesses, organizations, profile)
+    return global_row_number(leads if columns is None else leads.select(*columns, *SCORES), rank_order(), "rank")
 
 
 def eligible_prospects(ranked: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -160,3 +174,11 @@ def top_prospects(ranked: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Data
         F.col("rating0").desc(), F.col("reviews0").desc(), F.col("group_rank").asc(),
     ]
     return global_row_number(survivors, order, "rank")
+
+
+def call_list(businesses: DataFrame, organizations: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """``top_prospects`` of all listings with all lead columns, which only the listings on it carry."""
+    ranked = ranked_leads(businesses, organizations, profile, CALL_COLUMNS)
+    listed = top_prospects(ranked, profile).select("id", "rank", "group_rank")
+    kept = businesses.select(*LEAD_COLUMNS).join(listed, "id")
+    return score_tiers(leads_with_orgs(kept, organizations), profile)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadforge.functions.keys import phone_key, provider_pattern
+from leadforge.functions.keys import phone_key, provider_pattern, with_address_key
 from leadforge.functions.labels import category_label
 from leadforge.operators.skew import DEFAULT_HOT_ROWS, lookup_join
+from leadforge.operators.rank import rank_order
 from leadforge.ordering import global_row_number
 from leadforge.profile import DEFAULT_PROFILE, Profile
 
@@ -29,12 +30,12 @@ def lead_report(ranked: DataFrame) -> DataFrame:
         F.col("locs").alias("distinct_locations"))
 
 
-def lead_report_ab(ranked: DataFrame) -> DataFrame:
-    """Tier A and B leads only, renumbered from 1, without dedup or drive limit."""
-    ab = ranked.filter(F.col("tier").isin("A", "B")).select(
-        F.col("rank").alias("lead_rank"), "id", "tier", "name", "business_category", "drive_time_minutes", "rating",
-        "rating_count", "locs")
-    return lead_report(global_row_number(ab, [F.col("lead_rank")], "rank"))
+def lead_report_ab(tiered: DataFrame) -> DataFrame:
+    """Tier A and B leads only, numbered from 1 in lead order, without dedup or drive limit."""
+    ab = tiered.filter(F.col("tier").isin("A", "B")).select(
+        "id", "tier", "name", "business_category", "drive_time_minutes", "rating", "rating_count", "locs", "dscore",
+        "has_email", "rating0", "reviews0")
+    return lead_report(global_row_number(ab, rank_order(), "rank"))
 
 
 def multi_location_report(organizations: DataFrame) -> DataFrame:
@@ -80,6 +81,28 @@ def organization_rollup(businesses: DataFrame, organizations: DataFrame, profile
     )
 
 
+def expansion_targets(tiered: DataFrame, nearest_minutes: float = 10.0, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Organizations with several buildings that serve the region but have none close to the origin.
+
+    ``tiered`` are scored leads.  An organization's nearest member is between ``nearest_minutes`` and
+    the drive limit away, and one member at least is of tier A or B.  Members are reduced to
+    buildings first, so a large chain is not gathered in one task.
+
+    Columns: id, name, buildings, buildings_in_reach, nearest_minutes.
+    """
+    members = with_address_key(tiered.filter(F.col("org_name").isNotNull()).select(
+        F.col("organization_id").alias("id"), F.col("org_name").alias("name"), "address", "drive_time_minutes",
+        F.col("tier").isin("A", "B").alias("fits")), profile=profile)
+    buildings = members.groupBy("id", "name", "address_key").agg(
+        F.min("drive_time_minutes").alias("minutes"), F.max("fits").alias("fits"))
+    per_org = buildings.groupBy("id", "name").agg(
+        F.count(F.lit(1)).alias("buildings"),
+        F.count_if(F.col("minutes") <= profile.max_drive_minutes).alias("buildings_in_reach"),
+        F.min("minutes").alias("nearest_minutes"), F.max("fits").alias("fits"))
+    near = F.col("nearest_minutes").between(nearest_minutes, profile.max_drive_minutes)
+    return per_org.filter((F.col("buildings") >= 2) & near & F.col("fits")).drop("fits")
+
+
 def count_by(df: DataFrame, column: str, count_name: str = "listings") -> DataFrame:
     """Rows per non-NULL value, largest first, ties by value; 1-based rank."""
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))

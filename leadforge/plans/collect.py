@@ -1,8 +1,9 @@
 """Collect jobs: plan searches, read landed pages, insert new listings, log searches.
 
-The collect job writes the new listing snapshot before the new search log,
+The collect job adds the new listings before it writes the new search log,
 so a stop between the two only causes a harmless replay: replayed searches
-find their place ids already stored and insert nothing.
+find their place ids already stored and insert nothing.  New listings are
+written as files of their own; stored ones are never copied.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadforge.operators import changes, landed, splits
 from leadforge.operators import ingest as ops
 from leadforge.session import fresh_path
-from leadforge.sources.tables import load, read_table, write_snapshot
+from leadforge.sources.tables import append_rows, load, load_tables, read_table, write_snapshot
 
 RUN_TIME = _dt.datetime(2026, 12, 31, 0, 0, 0)
 
@@ -79,9 +81,9 @@ def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_collect(spark: SparkSession, metro_areas: DataFrame, search_log: DataFrame, search_responses: DataFrame,
                 businesses: DataFrame, listings_path: str, log_path: str | None) -> dict:
-    """Write the listing snapshot, then (unless ``log_path`` is None, a stop) the log snapshot."""
+    """Add the new listings at ``listings_path``, then (unless ``log_path`` is None, a stop) write the log snapshot."""
     c = ops.collect(metro_areas, search_log, search_responses, businesses, RUN_TIME)
-    write_snapshot(businesses.unionByName(c["inserted"]), listings_path)
+    append_rows(c["inserted"], listings_path)
     if log_path is not None:
         log = search_log.unionByName(c["log_rows"].drop("search_seq"))
         write_snapshot(log, log_path)
@@ -91,13 +93,49 @@ def run_collect(spark: SparkSession, metro_areas: DataFrame, search_log: DataFra
 def collect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect job: insert listings of unfinished searches, then log the searches run.
 
-    Returns the inserted listings as read back from the written snapshot.
+    Returns the inserted listings as read back from storage.
     """
     m, log, resp, b = (load(spark, data_dir, n) for n in ("metro_areas", "search_log", "search_responses", "businesses"))
     listings_path, log_path = fresh_path(spark, "businesses-collect"), fresh_path(spark, "search-log-collect")
     run_collect(spark, m, log, resp, b, listings_path, log_path)
-    written = read_table(spark, listings_path, "businesses")
-    return written.join(b.select("id"), "id", "left_anti").select(*COLLECTED)
+    return read_table(spark, listings_path, "businesses").select(*COLLECTED)
+
+
+def collect_split_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect job for split searches: store the listings that no wider search showed, and return them."""
+    searches, responses, b = load_tables(spark, data_dir, "split_searches", "split_responses", "businesses")
+    path = fresh_path(spark, "businesses-split")
+    append_rows(ops.ingest(b, splits.split_places(searches, responses), RUN_TIME)["inserted"], path)
+    return read_table(spark, path, "businesses").select(*COLLECTED)
+
+
+def search_split_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places and new places per split search, to tell whether to split one level deeper."""
+    return splits.split_yield(*load_tables(spark, data_dir, "split_searches", "split_responses", "search_responses",
+                                           "businesses"))
+
+
+def search_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next result page to request of every incomplete search, logged ones included."""
+    metro_areas, log, responses = load_tables(spark, data_dir, "metro_areas", "search_log", "search_responses")
+    return landed.search_fetch_gaps(ops.search_plan(metro_areas), log, responses)
+
+
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored contact details that newer search results contradict."""
+    return changes.listing_changes(*load_tables(spark, data_dir, "businesses", "search_responses"))
+
+
+def quarantine_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed rows that no job can use, one folder per table, and count all rows by outcome."""
+    metro_areas, *tables = load_tables(
+        spark, data_dir, "metro_areas", "search_responses", "split_searches", "split_responses", "route_requests",
+        "route_responses", "businesses", "site_pages")
+    judged = landed.judge_landed_rows(ops.search_plan(metro_areas), *tables)
+    path = fresh_path(spark, "quarantine")
+    for source, rows in judged.items():
+        write_snapshot(rows.filter("outcome <> 'usable'"), f"{path}/{source}")
+    return landed.count_outcomes(judged)
 
 
 def collect_listings_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +146,13 @@ def collect_listings_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     m, log, resp, b = (load(spark, data_dir, n) for n in ("metro_areas", "search_log", "search_responses", "businesses"))
     first = fresh_path(spark, "businesses-collect-stopped")
     run_collect(spark, m, log, resp, b, first, None)
-    b1 = read_table(spark, first, "businesses")
+    b1 = b.unionByName(read_table(spark, first, "businesses"))
     second, log2 = fresh_path(spark, "businesses-collect-resumed"), fresh_path(spark, "search-log-resumed")
     run_collect(spark, m, log, resp, b1, second, log2)
-    b2, l2 = read_table(spark, second, "businesses"), read_table(spark, log2, "search_log")
+    b2, l2 = b1.unionByName(read_table(spark, second, "businesses")), read_table(spark, log2, "search_log")
     third, log3 = fresh_path(spark, "businesses-collect-again"), fresh_path(spark, "search-log-again")
     run_collect(spark, m, l2, resp, b2, third, log3)
-    return read_table(spark, third, "businesses").select(
+    return b2.unionByName(read_table(spark, third, "businesses")).select(
         "id", "place_id", "name", "address", "phone", "website", "search_query", "raw_json")
 
 

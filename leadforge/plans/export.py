@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.operators import rank
-from leadforge.profile import DEFAULT_PROFILE, Profile
+from leadforge.profile import DEFAULT_PROFILE
 from leadforge.sources.tables import load
 
 
-def _ranked(spark: SparkSession, data_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    return rank.ranked_leads(load(spark, data_dir, "businesses"), load(spark, data_dir, "organizations"), profile)
+def _ranked(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return rank.ranked_leads(load(spark, data_dir, "businesses"), load(spark, data_dir, "organizations"), columns=columns)
 
 
 def leads_with_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,31 +28,31 @@ def score_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All leads in the stable six-key order with a 1-based rank."""
-    return _ranked(spark, data_dir).select("id", "tier", "locs", "rank")
+    return _ranked(spark, data_dir, ["id"]).select("id", "tier", "locs", "rank")
 
 
 def eligible_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier A and B leads within the drive limit (or of unknown drive time)."""
-    ranked = _ranked(spark, data_dir)
-    return rank.eligible_prospects(ranked).select("id", "tier", "drive_time_minutes")
+    leads = rank.tiered_leads(load(spark, data_dir, "businesses"), load(spark, data_dir, "organizations"))
+    return rank.eligible_prospects(leads).select("id", "tier", "drive_time_minutes")
 
 
 def pick_representative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best eligible lead per organization with the group's best rank."""
-    ranked = _ranked(spark, data_dir)
+    ranked = _ranked(spark, data_dir, rank.CALL_COLUMNS)
     return rank.pick_representative(rank.eligible_prospects(ranked))
 
 
 def dedup_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representatives left after keeping the first per phone key."""
-    ranked = _ranked(spark, data_dir)
+    ranked = _ranked(spark, data_dir, rank.CALL_COLUMNS)
     reps = rank.pick_representative(rank.eligible_prospects(ranked))
     return rank.dedup_by_phone(reps, ranked)
 
 
 def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked call list, without writing it."""
-    return rank.top_prospects(_ranked(spark, data_dir))
+    return rank.call_list(load(spark, data_dir, "businesses"), load(spark, data_dir, "organizations"))
 
 
 def export_top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:

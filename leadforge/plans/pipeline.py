@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadforge.operators import classify, drive, pages, rank, reports, resolve
+from leadforge.operators import changes, classify, drive, pages, rank, reports, resolve
+from leadforge.ordering import materialize
 from leadforge.plans import collect as collect_plan
 from leadforge.schemas import BUSINESSES, ORGANIZATIONS
 from leadforge.session import fresh_path
 from leadforge.sources import csv_sinks
-from leadforge.sources.tables import conform, load, read_table, write_snapshot
+from leadforge.sources.tables import conform, load, load_tables, read_table, write_snapshot
 
 
 def _write_read(spark: SparkSession, df: DataFrame, label: str, name: str = "businesses") -> tuple[DataFrame, str]:
@@ -26,11 +27,11 @@ def _write_read(spark: SparkSession, df: DataFrame, label: str, name: str = "bus
 
 
 def website_stage(spark: SparkSession, businesses: DataFrame, site_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge mined website values into pending listings; returns (new table, merged rows)."""
-    merged = pages.enrich_from_sites(businesses, site_pages)
-    updated = drive.apply_updates(businesses, merged, ["email", "description", "multi_location_signals"])
+    """Merge mined website values into pending listings; returns (new table, values found per pending listing)."""
+    found = materialize(pages.site_values(businesses, site_pages))
+    updated = drive.apply_updates(businesses, pages.merge_site_values(found), ["email", "description", "multi_location_signals"])
     table, _ = _write_read(spark, updated, "businesses-websites")
-    return table, merged
+    return table, found
 
 
 def clean_and_classify(businesses: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def enrichment(spark: SparkSession, businesses: DataFrame, route_requests: DataF
                                                                                                  route_responses))
     timed, _ = _write_read(spark, drive.apply_updates(businesses, updates, drive.DRIVE_COLUMNS), "businesses-drive")
     sites_pending = pages.pending_sites(timed).count()
-    mined_table, merged = website_stage(spark, timed, site_pages)
+    mined_table, found = website_stage(spark, timed, site_pages)
     cleaned = clean_and_classify(mined_table)
     classified, _ = _write_read(spark, cleaned.drop("cleaned"), "businesses-classified")
     emails_cleaned = cleaned.filter("cleaned").count()
@@ -54,7 +55,7 @@ def enrichment(spark: SparkSession, businesses: DataFrame, route_requests: DataF
     orgs, orgs_path = _write_read(spark, out["organizations"], "organizations-enriched", "organizations")
     return {
         "businesses": final, "organizations": orgs, "businesses_path": final_path, "organizations_path": orgs_path,
-        "drive_updates": updates, "sites_pending": sites_pending, "site_merge": merged,
+        "drive_updates": updates, "sites_pending": sites_pending, "site_values": found,
         "emails_cleaned": emails_cleaned,
     }
 
@@ -62,8 +63,8 @@ def enrichment(spark: SparkSession, businesses: DataFrame, route_requests: DataF
 def enrich_websites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Website stage over the stored listings; returns the merged pending rows as stored."""
     b = load(spark, data_dir, "businesses")
-    table, merged = website_stage(spark, b, load(spark, data_dir, "site_pages"))
-    return table.join(merged.select("id"), "id", "left_semi").select(
+    table, found = website_stage(spark, b, load(spark, data_dir, "site_pages"))
+    return table.join(found.select("id"), "id", "left_semi").select(
         "id", "website", "email", "description", "multi_location_signals")
 
 
@@ -91,15 +92,14 @@ def _metric_rows(stage: str, agg: DataFrame) -> DataFrame:
 def _counter_rows(spark: SparkSession, e: dict, prospects: DataFrame, eligible: DataFrame) -> DataFrame:
     """Each stage's counters as its own small aggregate; the results are stacked, never paired."""
     updates = e["drive_updates"]
-    merged = e["site_merge"]
     drive_counts = updates.agg(
         F.count_if(F.col("drive_time_minutes").isNotNull()).alias("rows_timed"),
         F.count_if(F.col("routed")).alias("rows_routed"))
-    site_counts = merged.agg(
+    site_counts = e["site_values"].agg(
         F.lit(e["sites_pending"]).cast("long").alias("sites_scanned"),
-        F.count_if(F.col("email").isNotNull()).alias("emails_found"),
-        F.count_if(F.col("description").isNotNull()).alias("descriptions_found"),
-        F.count_if(F.coalesce(F.size("multi_location_signals"), F.lit(0)) > 0).alias("signals_found"))
+        F.count_if(F.col("new_email").isNotNull()).alias("emails_found"),
+        F.count_if(F.col("new_desc").isNotNull()).alias("descriptions_found"),
+        F.count_if(F.coalesce(F.size("signals"), F.lit(0)) > 0).alias("signals_found"))
     cleaned = spark.range(1).select(F.lit(e["emails_cleaned"]).cast("long").alias("emails_cleaned"))
     orgs = e["organizations"].agg(
         F.count_if((F.col("location_count") >= 2) | F.col("notes").contains("website signals")
@@ -119,10 +119,19 @@ def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-stage counters of an enrichment and export run: stage, metric, value."""
     b, rq, rs, sp = (load(spark, data_dir, n) for n in ("businesses", "route_requests", "route_responses", "site_pages"))
     e = enrichment(spark, b, rq, rs, sp)
-    ranked = rank.ranked_leads(e["businesses"], e["organizations"])
+    ranked = rank.ranked_leads(e["businesses"], e["organizations"], columns=rank.CALL_COLUMNS)
     return _counter_rows(spark, e, rank.top_prospects(ranked), rank.eligible_prospects(ranked))
 
 
+def prospect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who joined or left the call list, or changed tier in it, through an enrichment run."""
+    b, o, rq, rs, sp = load_tables(spark, data_dir, "businesses", "organizations", "route_requests", "route_responses",
+                                   "site_pages")
+    before = rank.call_list(b, o)
+    e = enrichment(spark, b, rq, rs, sp)
+    return changes.prospect_changes(before, rank.call_list(e["businesses"], e["organizations"]))
+
+
 def export_outputs(spark: SparkSession, businesses: DataFrame, organizations: DataFrame) -> dict:
     """Ranked CSV, call-list CSV, organization CSV and the report tables."""
     ranked = rank.ranked_leads(businesses, organizations)
@@ -148,7 +157,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     m, log, resp, b = (load(spark, data_dir, n) for n in ("metro_areas", "search_log", "search_responses", "businesses"))
     listings_path, log_path = fresh_path(spark, "businesses-collected"), fresh_path(spark, "search-log-collected")
     collect_plan.run_collect(spark, m, log, resp, b, listings_path, log_path)
-    collected = read_table(spark, listings_path, "businesses")
+    collected = b.unionByName(read_table(spark, listings_path, "businesses"))
     rq, rs, sp = (load(spark, data_dir, n) for n in ("route_requests", "route_responses", "site_pages"))
     e = enrichment(spark, collected, rq, rs, sp)
     out = export_outputs(spark, e["businesses"], e["organizations"])

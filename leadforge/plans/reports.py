@@ -32,7 +32,7 @@ def lead_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_report_ab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier A and B leads renumbered from 1."""
-    return reports.lead_report_ab(_ranked(spark, data_dir)).select("rank", "id", "tier", "name", "drive_time")
+    return reports.lead_report_ab(rank.tiered_leads(*_tables(spark, data_dir))).select("rank", "id", "tier", "name", "drive_time")
 
 
 def multi_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def organization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.organization_rollup(*_tables(spark, data_dir))
 
 
+def expansion_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-location organizations in reach of the origin without an office close to it."""
+    return reports.expansion_targets(rank.tiered_leads(*_tables(spark, data_dir)))
+
+
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings per category, largest first."""
     return reports.count_by(load(spark, data_dir, "businesses"), "business_category")
@@ -76,7 +81,7 @@ def write_ranked_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_prospects_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the call list as the headed lead CSV and read it back with line numbers."""
-    prospects = rank.top_prospects(_ranked(spark, data_dir))
+    prospects = rank.call_list(*_tables(spark, data_dir))
     path = csv_sinks.write_prospects_csv(prospects, spark)
     back = csv_sinks.read_back_csv(spark, path, csv_sinks.LEAD_FIELDS)
     return back.select("line_no", "tier", "name", "phone", "email", "drive_time")
@@ -119,7 +124,7 @@ def audit_listing_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality checks on the call list built from the stored tables."""
-    return reports.audit_prospects(rank.top_prospects(_ranked(spark, data_dir)))
+    return reports.audit_prospects(rank.call_list(*_tables(spark, data_dir)))
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the reports and audits.

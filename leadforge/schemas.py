@@ -110,6 +110,24 @@ SITE_PAGES = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+SPLIT_SEARCHES = T.StructType([
+    T.StructField("split_id", T.LongType(), False),
+    T.StructField("query", T.StringType(), False),
+    T.StructField("included_type", T.StringType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lng", T.DoubleType()),
+    T.StructField("radius_meters", T.LongType()),
+    T.StructField("sent_at", T.TimestampType()),
+])
+
+SPLIT_RESPONSES = T.StructType([
+    T.StructField("split_id", T.LongType(), False),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "businesses": BUSINESSES,
     "organizations": ORGANIZATIONS,
@@ -120,6 +138,8 @@ TABLES: dict[str, T.StructType] = {
     "route_requests": ROUTE_REQUESTS,
     "route_responses": ROUTE_RESPONSES,
     "site_pages": SITE_PAGES,
+    "split_searches": SPLIT_SEARCHES,
+    "split_responses": SPLIT_RESPONSES,
 }
 
 # A place record as the search service returns it; any field may be absent.

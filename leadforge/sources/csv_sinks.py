@@ -4,7 +4,7 @@ A data set is written from a globally sorted frame, so part files follow the
 order.  The header is a row sorted before all data, so it is the first line
 of the first part only.  Reading back uses ``multiLine`` (quoted newlines
 survive, and each file is read whole by one task); the file's part number
-and the row's place inside its file give the line number.
+and counter and the row's place inside its file give the line number.
 """
 
 from __future__ import annotations
@@ -83,16 +83,17 @@ def read_back_csv(spark: SparkSession, path: str, fields: list[str]) -> DataFram
     raw = spark.read.options(**READ_OPTIONS).csv(path).toDF(*fields)
     raw = raw.select(
         *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in fields],
-        F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long").alias("_part"),
+        F.regexp_replace("_metadata.file_name", r"^part-(\d+)-.*-c(\d+)\..*$", "$1-$2").alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     )
     files = raw.groupBy("_part").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    sizes = sorted((r["_part"], r["_first"], r["_n"]) for r in files.collect())
+    sizes = sorted(((r["_part"], r["_first"], r["_n"]) for r in files.collect()),
+                   key=lambda x: [int(number) for number in x[0].split("-")])
     offsets, running = [], 0
     for part, first, n in sizes:
         offsets.append((part, first, running))
         running += n
-    starts = spark.createDataFrame(offsets, "_part long, _first long, _offset long")
+    starts = spark.createDataFrame(offsets, "_part string, _first long, _offset long")
     numbered = raw.join(F.broadcast(starts), "_part").withColumn(
         "line_no", F.col("_offset") + F.col("_pos") - F.col("_first"))
     return numbered.filter(F.col("line_no") >= 1).select("line_no", *fields)

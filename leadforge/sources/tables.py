@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from leadforge.schemas import TABLES
-from leadforge.session import table_path
+from leadforge.session import fresh_path, table_path
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -56,6 +56,18 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add ``df`` to the table at ``path`` as new files; what is stored there stays as it is."""
+    df.write.mode("append").parquet(path)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read again, so that joins know its size."""
+    path = fresh_path(df.sparkSession, label)
+    write_snapshot(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
     """A fresh table scan over at least as many partitions as the session has cores.
 
