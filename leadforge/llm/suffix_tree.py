@@ -79,9 +79,9 @@ def count_grams(docs: DataFrame) -> DataFrame:
             for first in range(0, len(batch), 256):
                 streams = [_grams(_stream(_words(text.as_py()))) for text in batch["text"].slice(first, 256)]
                 held.append(_counted(np.concatenate(streams)))
-                if sum(len(keys) for keys, _ in held) > 8 * HELD:
+                if sum(len(keys) for keys, _ in held) > 2 * HELD:
                     held = [_counted(*(np.concatenate(x) for x in zip(*held)))]
-                    if len(held[0][0]) > 4 * HELD:
+                    if len(held[0][0]) > HELD:
                         yield emit(*held.pop())
         if held:
             yield emit(*_counted(*(np.concatenate(x) for x in zip(*held))))
