@@ -123,8 +123,9 @@ def page_features(pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataF
         "url",
         F.filter(emails, lambda e: ~junk_email_condition(e, profile)).alias("emails"),
         _meta_tags(F.col("_visible")).alias("_metas"),
-        F.regexp_extract_all(F.col("_visible"), F.lit(H.LINK_PATTERN), 1).alias("links"),
-        F.regexp_extract_all(F.col("_visible"), F.lit(H.HEADING_PATTERN), 2).alias("headings"),
+        F.regexp_extract_all(H.up_to_last(F.col("_visible"), r"</a\s*+>"), F.lit(H.LINK_PATTERN), 1).alias("links"),
+        F.regexp_extract_all(H.up_to_last(F.col("_visible"), r"</h[1-4]\s*+>"), F.lit(H.HEADING_PATTERN), 2)
+        .alias("headings"),
         F.array_distinct(F.regexp_extract_all(F.col("html"), F.lit(H.address_pattern(profile)), 0)).alias("addresses"),
     )
     return mined.select("url", "emails", _meta_description(F.col("_metas")).alias("meta_content"), "links",
@@ -202,31 +203,31 @@ def page_values(features: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Data
     return _decode(content, "content").select("url", "email", text.alias("description"), "addresses")
 
 
-def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> dict:
-    """Per-site and per-page results for every pending listing's website.
+def mine_pages(businesses: DataFrame, site_pages: DataFrame, values: list[str],
+               profile: Profile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pending listings, the URLs asked of their sites, and the named ``page_features`` of the landed pages.
 
-    The site index (base, url) is joined once to the per-page values; a single
-    aggregate per base then gives the smallest email, the first description
-    in path order and the distinct address count.  Signals keep their own
-    join, since they are many rows per page.
+    Pages are searched for these values only.
     """
     pending = pending_sites(businesses).select("id", "website", "email", "description", "multi_location_signals",
                                                site_base(F.col("website")).alias("base"))
-    requests = site_requests(pending, profile)
-    requests = materialize(requests)
-    wanted = wanted_pages(requests, site_pages)
-    features = materialize(page_features(wanted, profile))
-    signals = signal_elements_of(features, profile)
-    index = requests.join(features.select("url"), "url").select("base", "url", "path_no", "page")
+    requests = materialize(site_requests(pending, profile))
+    features = page_features(wanted_pages(requests, site_pages), profile).select("url", *values)
+    return pending, requests, materialize(features)
 
-    per_page = requests.select("base", "url", "path_no").join(page_values(features, profile), "url")
-    site = per_page.select("base", "email", "path_no", "description", F.explode_outer("addresses").alias("address")) \
-        .groupBy("base").agg(
-            F.min("email").alias("email"),
-            F.min(F.when(F.col("description").isNotNull(), F.struct("path_no", "description")))
-            .getField("description").alias("description"),
-            F.count_distinct("address").cast("long").alias("address_count"))
-    ordered = index.join(signals, "url").select(
+
+def address_counts(requests: DataFrame, features: DataFrame) -> DataFrame:
+    """Distinct street addresses per site with landed pages: base, address_count."""
+    found = requests.join(features, "url").select("base", F.explode_outer("addresses").alias("address"))
+    return found.groupBy("base").agg(F.count_distinct("address").cast("long").alias("address_count"))
+
+
+def add_signals(site: DataFrame, requests: DataFrame, features: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """``site`` (with base and address_count) and its ordered, de-duplicated signals.
+
+    Every site with signal elements has pages, so ``site`` holds all of them.
+    """
+    ordered = requests.join(signal_elements_of(features, profile), "url").select(
         "base", "text", F.struct("path_no", "source_no", "position", "source", "page").alias("o"))
     firsts = ordered.groupBy("base", "text").agg(F.min("o").alias("o"))
     link_lists = firsts.groupBy("base").agg(F.array_sort(F.collect_list(F.struct(
@@ -238,23 +239,42 @@ def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile =
     addr_sig = F.when(F.col("address_count") >= profile.address_signal_min, F.array(F.struct(
         F.lit("address_count").alias("source"), F.lit(None).cast("string").alias("text"),
         F.lit(None).cast("string").alias("page"), F.col("address_count").alias("count")))).otherwise(empty)
-    # Every base with signal elements has pages, so ``site`` holds all bases.
-    with_signals = site.join(link_lists, "base", "left").select(
-        "base", "email", "description", "address_count",
-        F.concat(F.coalesce("sigs", empty), addr_sig).alias("signals"))
+    return site.join(link_lists, "base", "left").select(
+        *site.columns, F.concat(F.coalesce("sigs", empty), addr_sig).alias("signals"))
+
+
+def mine_sites(businesses: DataFrame, site_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> dict:
+    """Everything mined from every pending listing's website, per site.
+
+    The requested URLs are joined once to the per-page values; a single
+    aggregate per base then gives the smallest email, the first description
+    in path order and the distinct address count.  Signals keep their own
+    join, since they are many rows per page.
+    """
+    pending, requests, features = mine_pages(
+        businesses, site_pages, ["emails", "meta_content", "links", "headings", "addresses"], profile)
+    per_page = requests.select("base", "url", "path_no").join(page_values(features, profile), "url")
+    site = per_page.select("base", "email", "path_no", "description", F.explode_outer("addresses").alias("address")) \
+        .groupBy("base").agg(
+            F.min("email").alias("email"),
+            F.min(F.when(F.col("description").isNotNull(), F.struct("path_no", "description")))
+            .getField("description").alias("description"),
+            F.count_distinct("address").cast("long").alias("address_count"))
+    with_signals = add_signals(site, requests, features, profile)
     return {
         "pending": pending,
-        "page_signals": signals,
-        "index": index,
-        "email": site.filter(F.col("email").isNotNull()).select("base", "email"),
-        "description": site.filter(F.col("description").isNotNull()).select("base", "description"),
         "address_count": site.select("base", "address_count"),
         "signals": with_signals.filter(F.size("signals") > 0).select("base", "signals"),
         "site": with_signals,
-        "weights": requests.select("base", "listings").distinct(),
+        "weights": site_weights(requests),
     }
 
 
+def site_weights(requests: DataFrame) -> DataFrame:
+    """Listings per site: base, listings."""
+    return requests.select("base", "listings").distinct()
+
+
 def per_listing(pending: DataFrame, site_result: DataFrame, weights: DataFrame,
                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Attach a per-site result to each pending listing of that site."""

@@ -135,7 +135,7 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
     with_org1 = lookup_join(keyed, pass1.select("domain", "org1", F.col("location_count").alias("_w")),
                             "domain", "_w", "left", hot_rows).drop("_w")
 
-    acting = _phone_address_groups(with_org1)
+    acting = materialize(_phone_address_groups(with_org1))
     # A central phone at one building can gather a large share of all
     # listings, so big groups are attached by broadcast, the rest by shuffle.
     # The group's name and kind ride along, so the targets below come from
@@ -154,10 +154,10 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
         F.count(F.lit(1)).alias("_w"))
     # A targeted organization's rows are its merged group rows plus, for an
     # existing one, its pass-1 members; that sum routes the lookups below.
-    targets = targets.join(pass1.select(F.col("org1").alias("target"), F.col("location_count").alias("_pw")),
+    targets = materialize(targets.join(pass1.select(F.col("org1").alias("target"), F.col("location_count").alias("_pw")),
                            "target", "left").select(
         F.col("target"), F.col("_last.seq").alias("last_seq"), F.col("_last.group_name").alias("group_name"),
-        F.col("_last.is_new").alias("is_new"), (F.col("_w") + F.coalesce(F.col("_pw"), F.lit(0))).alias("_w"))
+        F.col("_last.is_new").alias("is_new"), (F.col("_w") + F.coalesce(F.col("_pw"), F.lit(0))).alias("_w")))
 
     # Members of each targeted organization when its last group ran.
     stayed = with_org2.select(F.col("org2").alias("target"), "address_key").filter(F.col("target").isNotNull())

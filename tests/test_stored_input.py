@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from leadforge.functions import html
-from leadforge.operators import reports
+from leadforge.operators import pages, reports
 from leadforge.operators.resolve import approx_distinct_locations
 from leadforge.plans import collect, drive, streams, websites
 from leadforge.session import checkpoint_root
@@ -79,6 +79,14 @@ def test_long_run_of_letters_is_read_once(spark):
     assert time.monotonic() - start < 10
 
 
+def test_unclosed_links_are_read_once(spark):
+    start = time.monotonic()
+    page = "<h2>Locations</h2>" + "<a href='/x'>all locations</a>" + "<a href='/y'>unclosed <h3>" * 20_000
+    got = pages.page_features(spark.createDataFrame([("u", page)], "url string, html string")).first()
+    assert (got.links, got.headings) == (["all locations"], ["Locations"])
+    assert time.monotonic() - start < 10
+
+
 def test_empty_address_counts_as_a_building(spark):
     rows = [("d", ""), ("d", "1 x st"), ("d", "2 x st")] + [("big", f"{i} x st") for i in range(1500)]
     got = {r.domain: r.est_locations for r in approx_distinct_locations(
