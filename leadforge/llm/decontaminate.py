@@ -18,8 +18,10 @@ from leadforge.session import table_path
 
 #: White space and ASCII punctuation part words; A-Z are lower-cased.
 PART = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
-#: Repeated samples of the walk's output, and the places in each.
-TABLES, PLACES = 24, 5
+#: Independent walks, samples of each walk's output, and the places in a sample.  One walk may part two similar
+#: windows for good, which no further sample of it mends.
+WALKS, SAMPLES, PLACES = 6, 4, 5
+TABLES = WALKS * SAMPLES
 #: Bits of the filter that most windows fail.
 FILTER_BITS = 20
 #: Items searched for in one pass over the documents.
@@ -57,18 +59,20 @@ def walk_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """
     steps = 2 * size
     draw = np.random.default_rng(size)
-    keys = draw.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
     strips = np.linspace(0, steps, PLACES + 1)  # one place from each, as neighbours often hold the same word
-    places = draw.uniform(strips[:-1], strips[1:], (TABLES, PLACES)).astype(np.int64)
     padded = np.r_[words, np.zeros(size, np.uint64)]
-    at, end = starts.copy(), starts + size
+    end = starts + size
     found = np.zeros((TABLES, len(starts)), np.uint64) + np.arange(TABLES, dtype=np.uint64)[:, None]
-    for step in range(int(places.max()) + 1):
-        word = padded[at] * (at < end)
-        for table in np.flatnonzero((places == step).any(1)):
-            found[table] = (found[table] + word) * ODD
-        at += ((word * keys[step]) >> np.uint64(63)).astype(np.int64)
-        np.minimum(at, end, out=at)
+    for walk in np.split(found, WALKS):
+        keys = draw.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
+        places = draw.uniform(strips[:-1], strips[1:], (SAMPLES, PLACES)).astype(np.int64)
+        at = starts.copy()
+        for step in range(int(places.max()) + 1):
+            word = padded[at] * (at < end)
+            for sample in np.flatnonzero((places == step).any(1)):
+                walk[sample] = (walk[sample] + word) * ODD
+            at += ((word * keys[step]) >> np.uint64(63)).astype(np.int64)
+            np.minimum(at, end, out=at)
     return found
 
 
