@@ -21,6 +21,8 @@ from leadforge.session import fresh_path, table_path
 
 #: Below this score no learned language claims a text.
 LEAST_LANGUAGE_SCORE = 0.35
+#: Words in a shingle of the near-duplicate search.
+SHINGLE = 4
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -49,9 +51,21 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, shingle=4, radius=4)
-    return _without(docs, found.where("doc_id <> component_id"), "near-duplicates")
+    """Keep one row of each group of near duplicates, with the smallest id.
+
+    Rows may repeat an id, with the same text or another one.  Where only some rows of an id go,
+    their fingerprints tell which.  Rows without an id stay.
+    """
+    found = _stored(simhash.components(docs, SHINGLE, radius=4).where("doc_id is not null").select(
+        "doc_id", "bits", "component"), "components")
+    kept = found.groupBy("component").agg(F.min(F.struct("doc_id", "bits")).alias("row")).select("row.*")
+    counted = found.select("doc_id", F.lit(1).alias("rows"), F.lit(0).alias("kept")).union(
+        kept.select("doc_id", F.lit(0), F.lit(1))).groupBy("doc_id").agg(F.sum("rows").alias("rows"), F.sum("kept").alias("kept"))
+    touched = _stored(counted.where("kept = 0 or rows > 1").select("doc_id", (F.col("kept") > 0).alias("mixed")), "near-duplicates")
+    bits = F.udf(lambda text: int(np.uint64(simhash.simhash(text, SHINGLE)).astype(np.int64)), "long")
+    mixed = docs.join(touched.where("mixed"), "doc_id", "left_semi").withColumn("bits", bits(F.col("text").cast("string")))
+    mixed = mixed.join(kept, ["doc_id", "bits"], "left_semi").dropDuplicates(["doc_id", "bits"])
+    return docs.join(touched, "doc_id", "left_anti").select(docs.columns).union(mixed.select(docs.columns))
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

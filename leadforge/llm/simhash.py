@@ -124,12 +124,11 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     return dealt.select("part", "bits").mapInArrow(search, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (hex) and ``component_id``.
+def components(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """``near_duplicates`` with the fingerprint as a number, ``bits``, and with ``component``.
 
-    Documents whose fingerprints differ in at most ``radius`` bits are linked, and a component is
-    named by the smallest ``doc_id`` that links reach.  Null and empty texts share fingerprint 0.
-    Rows that repeat a ``doc_id`` each get a row.  Extra columns are ignored.
+    Texts that share a ``doc_id`` may lead to components with one ``component_id``; ``component``
+    tells them apart.
     """
     prints = materialize(fingerprints(docs, shingle))
     classes = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
@@ -137,8 +136,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     named = classes.join(groups_of.withColumnRenamed("node", "bits"), "bits", "left")
     named = named.withColumn("component", F.coalesce("component", "bits"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = materialize(named.join(least, "component").select("bits", "component_id"))
-    return prints.join(members, "bits").select(
+    members = materialize(named.join(least, "component").select("bits", "component", "component_id"))
+    return prints.join(members, "bits")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (hex) and ``component_id``.
+
+    Documents whose fingerprints differ in at most ``radius`` bits are linked, and a component is
+    named by the smallest ``doc_id`` that links reach.  Null and empty texts share fingerprint 0.
+    Rows that repeat a ``doc_id`` each get a row.  Extra columns are ignored.
+    """
+    return components(docs, shingle, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
