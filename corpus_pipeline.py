@@ -37,15 +37,14 @@ def _without(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that no learned language claims.
+    """Drop texts without letters and those that no learned language claims or shares its letters with.
 
     The classifiers learn from the ``lang`` column of ``docs``; if it is empty, nothing is dropped
     but texts without letters.
     """
     model = language.fit_languages(docs)
-    least = LEAST_LANGUAGE_SCORE if model.languages else 0.0
     judged = language.identify(docs, model)
-    rejected = judged.where((F.col("score") < least) | (F.col("lang_pred") == language.UNKNOWN)) if model.languages \
+    rejected = judged.where((F.col("score") < LEAST_LANGUAGE_SCORE) | ~F.col("familiar")) if model.languages \
         else docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     return _without(docs, rejected, "other-languages")
 

@@ -26,10 +26,15 @@ UNKNOWN = "und"
 
 
 class LanguageModel(NamedTuple):
-    """Languages and their weights per gram slot."""
+    """Languages, their weights per gram slot, and the share of their landmarks that have the gram.
+
+    ``least_shared`` is the least mean share at which a text's grams count as those of a language.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    shares: np.ndarray
+    least_shared: float
 
 
 @lru_cache(maxsize=1)
@@ -63,16 +68,29 @@ def _presence(sets: list[np.ndarray]) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
 
 
+NO_LANGUAGES = LanguageModel([], *[np.zeros((1 << BITS, 0), np.float32)] * 2, 0.0)
+
+
+def _shared(rows: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Mean share of landmarks that have a gram of the text, for the language that has most.
+
+    The sum of a row of unit length is the root of its number of grams, so the length of a text says nothing.
+    """
+    return (rows @ shares).max(1) / np.maximum(rows.sum(1), 1e-9)
+
+
 def fit_languages(docs: DataFrame, per_language: int = 400, landmarks: int = 60, ridge: float = 1e-2) -> LanguageModel:
     """Learn one classifier per value of ``lang`` from about ``per_language`` documents of each.
 
     Documents are picked by a hash of their id.  ``landmarks`` of them per language span the
-    Nyström approximation of the kernel.  Rows without ``lang`` or letters teach nothing.
+    Nyström approximation of the kernel.  Rows without ``lang`` or letters teach nothing.  Half of
+    what all but 1 % of the other picked texts share with the landmarks is the bound for texts in
+    a known language.
     """
     labelled = docs.where("lang is not null").select("doc_id", "lang", "text")
     sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
+        return NO_LANGUAGES
     share = F.create_map([F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)])
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
 
@@ -85,7 +103,7 @@ def fit_languages(docs: DataFrame, per_language: int = 400, landmarks: int = 60,
     rows = [row for row in chosen.mapInArrow(features, "lang string, grams binary").collect() if row.grams]
     languages = sorted({row.lang for row in rows})
     if not languages:
-        return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
+        return NO_LANGUAGES
     rows.sort(key=lambda row: (row.lang, bytes(row.grams)))
     texts = [np.frombuffer(row.grams, "<i4") for row in rows]
     own = np.array([languages.index(row.lang) for row in rows])
@@ -99,34 +117,41 @@ def fit_languages(docs: DataFrame, per_language: int = 400, landmarks: int = 60,
     mapped = kernel @ whiten
     target = np.where(own[:, None] == np.arange(len(languages)), 1.0, -1.0)
     fitted = np.linalg.solve(mapped.T @ mapped + ridge * len(rows) / 100 * np.eye(mapped.shape[1]), mapped.T @ target)
-    return LanguageModel(languages, (marks.T @ (whiten @ fitted)).astype(np.float32))
+    shares = np.stack([(marks[own[pick] == k] > 0).mean(0) for k in range(len(languages))], 1).astype(np.float32)
+    others = np.setdiff1d(np.arange(len(texts)), pick)
+    others = others if len(others) else pick
+    shared = np.concatenate([_shared(_presence([texts[k] for k in others[i:i + ROWS]]), shares) for i in range(0, len(others), ROWS)])
+    return LanguageModel(languages, (marks.T @ (whiten @ fitted)).astype(np.float32), shares, float(np.quantile(shared, 0.01)) / 2)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row of ``docs``, from its whole text.
+    """``(doc_id, lang_pred, score, familiar)`` for every row of ``docs``, from its whole text.
 
     ``score`` maps the winning classifier's output from -1..1 to 0..1.  Texts that are null or have
     no letters are ``und`` with score 0, as is everything if nothing was learned.  Equal outputs go
-    to the first language by name.  Other columns are ignored.
+    to the first language by name.  Texts whose grams no language uses score about 0.5, as nothing
+    speaks for or against one; they are not ``familiar``.  Other columns are ignored.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, weights = held.value
+        languages, weights, shares, least_shared = held.value
         for batch in batches:
-            names, scores = [], []
+            names, scores, familiar = [], [], []
             for first in range(0, len(batch), ROWS):
                 sets = [grams(text.as_py()) for text in batch["text"].slice(first, ROWS)]
-                outputs = _presence(sets) @ weights if languages else np.zeros((len(sets), 1))
+                rows = _presence(sets)
+                outputs = rows @ weights if languages else np.zeros((len(sets), 1))
                 best = outputs.argmax(1)
                 known = [bool(languages) and len(found) > 0 for found in sets]
                 names += [languages[k] if ok else UNKNOWN for k, ok in zip(best, known)]
                 scores += np.where(known, np.clip((outputs.max(1) + 1) / 2, 0, 1), 0).tolist()
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
+                familiar += (known & (_shared(rows, shares) >= least_shared)).tolist() if languages else known
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                              pa.array(familiar, pa.bool_())], ["doc_id", "lang_pred", "score", "familiar"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, lang_pred string, score double")
+        score, "doc_id long, lang_pred string, score double, familiar boolean")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
