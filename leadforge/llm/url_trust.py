@@ -63,14 +63,13 @@ def host_links(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("links"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
-              most_steps: int = 50) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank of ``trust`` along links and of ``distrust`` against them.
 
     ``seeds`` has ``host``, ``trusted`` and ``blocked`` (0 or 1).  Both ranks start from their own
     seeds, each holding an equal share of 1; rank that reaches a host without further links is
     dropped.  Returns ``(host, trust, distrust)`` for hosts with any rank.  A step changes the sum
-    of ranks by at most ``damping`` times the last change, so ``most_steps`` bounds the rest.
+    of ranks by at most ``damping`` times the last change, so the change falls below ``tolerance``.
     """
     arcs = links.select(F.lit("trust").alias("kind"), "source", "target", "links").union(
         links.select(F.lit("distrust"), "target", "source", "links"))
@@ -82,7 +81,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     totals = marked.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
     start = materialize(marked.join(F.broadcast(totals), "kind").select("kind", "host", (1 / F.col("n")).alias("rank")))
     ranks = start
-    for _ in range(most_steps):
+    while True:
         moved = ranks.withColumnRenamed("host", "source").join(arcs, ["kind", "source"]).select(
             "kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
         parts = start.withColumn("rank", F.col("rank") * (1 - damping)).union(moved).withColumn("old", F.lit(0.0)).union(
