@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadforge.functions import geo
+from leadforge.operators.landed import is_json_array
 from leadforge.ordering import global_row_number
 from leadforge.profile import DEFAULT_PROFILE, Profile
 from leadforge.schemas import ROUTE_ELEMENT
@@ -43,14 +44,14 @@ def route_elements(route_responses: DataFrame) -> DataFrame:
     when its duration is not whole seconds like ``754s``.  Absent index,
     duration and distance count as 0.
     """
-    ok = route_responses.filter((F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\["))
+    ok = route_responses.filter((F.col("http_status") == 200) & is_json_array(F.col("body")))
     parsed = ok.select("run_id", "batch_id", "received_at",
                        F.posexplode(F.from_json("body", T.ArrayType(ROUTE_ELEMENT))).alias("pos", "e"))
     dur = F.col("e.duration")
     code = F.coalesce(F.col("e.status.code"), F.lit(0))
     kept = parsed.filter(F.col("e").isNotNull()).filter(~((code != 0) & dur.isNull())) \
         .filter(dur.isNull() | dur.rlike(r"^[0-9]+s$"))
-    seconds = F.coalesce(F.regexp_extract(dur, r"^([0-9]+)s$", 1).try_cast("long"), F.lit(0))
+    seconds = F.coalesce(F.regexp_extract(dur, r"^([0-9]+)s$", 1).try_cast("double"), F.lit(0.0))
     return kept.select(
         "run_id", "batch_id",
         F.coalesce(F.col("e.destinationIndex"), F.lit(0)).alias("destination_index"),
@@ -98,7 +99,7 @@ def route_retry_batches(pending: DataFrame, route_requests: DataFrame, route_res
     retry_index.  Answers are reduced per batch and elements per destination
     before any join, so the requests are joined to small tables once.
     """
-    readable = (F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\[")
+    readable = (F.col("http_status") == 200) & is_json_array(F.col("body"))
     outcome = route_responses.groupBy("run_id", "batch_id").agg(
         F.max(F.coalesce(readable, F.lit(False)).cast("int")).alias("_ok"),
         F.max(F.struct(F.col("received_at"), F.col("http_status"))).getField("http_status").alias("last_status"),

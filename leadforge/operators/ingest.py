@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadforge.operators.landed import is_json_object
 from leadforge.ordering import global_row_number, materialize
 from leadforge.profile import DEFAULT_PROFILE, Profile
 from leadforge.schemas import BUSINESSES, PLACE, SEARCH_PAGE
@@ -116,10 +117,9 @@ def search_pages(search_responses: DataFrame) -> DataFrame:
     pages = search_responses.filter(F.col("page_no").isNotNull()).groupBy("query", "included_type", "page_no").agg(
         F.min(F.struct(earliest.alias("t"), F.col("http_status").alias("status"), F.col("body").alias("body")))
         .alias("p"))
-    is_object = F.col("p.body").rlike(r"^\s*\{")
     parsed = pages.select(
         "query", "included_type", "page_no", F.col("p.t").alias("fetched_micros"), F.col("p.status").alias("status"),
-        F.when(is_object, F.from_json(F.col("p.body"), SEARCH_PAGE)).alias("doc"))
+        F.when(is_json_object(F.col("p.body")), F.from_json(F.col("p.body"), SEARCH_PAGE)).alias("doc"))
     failed = F.coalesce(F.col("status") != 200, F.lit(True)) | F.col("doc").isNull()
     no_places = F.coalesce(F.size("doc.places"), F.lit(0)) <= 0
     no_token = F.coalesce(F.col("doc.nextPageToken"), F.lit("")) == ""
@@ -235,7 +235,10 @@ def collect(metro_areas: DataFrame, search_log: DataFrame, search_responses: Dat
     """The whole collect step as frames: plan, pending, runnable places, inserted listings, log rows."""
     plan = search_plan(metro_areas, profile)
     pending = pending_searches(plan, search_log)
-    places = parse_places(read_search_pages(search_responses))
+    # Finished searches' pages stay landed for good, so they go before any body is parsed.
+    wanted = pending.select(F.col("query").alias("_q"), F.col("included_type").alias("_t"))
+    asked = (search_responses["query"] == F.col("_q")) & search_type_key(search_responses["included_type"]).eqNullSafe(F.col("_t"))
+    places = parse_places(read_search_pages(search_responses.join(wanted, asked, "left_semi")))
     # Read by the insert and by the per-search counts; parsed once.
     runnable = materialize(runnable_places(pending, places))
     landed = search_responses.select(F.col("query").alias("_q"), search_type_key(F.col("included_type")).alias("_t")) \
@@ -246,6 +249,6 @@ def collect(metro_areas: DataFrame, search_log: DataFrame, search_responses: Dat
     results = search_results(runnable, result["winners"])
     log_rows = new_log_rows(search_log, ran, results, run_time, profile)
     return {
-        "plan": plan, "pending": pending, "ran": ran, "runnable": runnable, "places": places,
+        "plan": plan, "pending": pending, "ran": ran, "runnable": runnable,
         "winners": result["winners"], "inserted": result["inserted"], "results": results, "log_rows": log_rows,
     }

@@ -16,14 +16,24 @@ from leadforge.sources.tables import stored
 OUTCOMES = ("unlinked", "failed", "unreadable", "usable")
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing but white space around it.
+
+    The JSON functions stop reading at the end of the first value.  In a list, text behind it is an
+    error, or closes the list early; then a longer list doesn't have more elements.
+    """
+    length = lambda rest: F.json_array_length(F.concat(F.lit("["), text, F.lit(rest)))
+    return F.coalesce((length(",0]") == 2) & (length(",0,0]") == 3), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one whole JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    return F.json_object_keys(text).isNotNull() & _is_one_value(text)
 
 
 def is_json_array(text: Column) -> Column:
     """Whether ``text`` is one whole JSON array."""
-    return F.json_array_length(text).isNotNull()
+    return F.json_array_length(text).isNotNull() & _is_one_value(text)
 
 
 def search_fetch_gaps(plan: DataFrame, search_log: DataFrame, search_responses: DataFrame) -> DataFrame:

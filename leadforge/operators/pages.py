@@ -95,9 +95,9 @@ def site_fetch_gaps(pending: DataFrame, site_pages: DataFrame, profile: Profile
 def _meta_tags(visible: Column) -> Column:
     """Name, property and content of every meta tag, in page order."""
     metas = F.regexp_extract_all(visible, F.lit(H.META_PATTERN), 0)
-    return F.transform(metas, lambda t: F.struct(
-        H.attribute_value(t, "name").alias("name"), H.attribute_value(t, "property").alias("prop"),
-        H.attribute_value(t, "content").alias("content")))
+    return F.transform(F.transform(metas, H.attributes), lambda found: F.struct(
+        H.named_value(found, "name").alias("name"), H.named_value(found, "property").alias("prop"),
+        H.named_value(found, "content").alias("content")))
 
 
 def _meta_description(tags: Column) -> Column:

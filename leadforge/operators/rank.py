@@ -95,6 +95,7 @@ LEAD_COLUMNS = [
 
 # Of these, what choosing and deduplicating the call list reads, besides the scores.
 CALL_COLUMNS = ["id", "name", "phone", "organization_id", "drive_time_minutes"]
+CALL_TIERS = ("A", "B")
 SCORES = ["tier", "locs", "dscore", "has_email", "rating0", "reviews0"]
 
 
@@ -104,19 +105,23 @@ def tiered_leads(businesses: DataFrame, organizations: DataFrame, profile: Profi
 
 
 def ranked_leads(businesses: DataFrame, organizations: DataFrame, profile: Profile = DEFAULT_PROFILE,
-                 columns: list[str] | None = None) -> DataFrame:
+                 columns: list[str] | None = None, tiers: tuple[str, ...] | None = None) -> DataFrame:
     """All leads with tier and a 1-based ``rank`` over the whole table.
 
-    Only ``columns`` and the scores go through the sort (all lead columns if None).
+    Only ``columns`` and the scores go through the sort (all lead columns if None).  With ``tiers``,
+    which must be the best ones, other leads are left out; the ranks are the same, as the tier comes
+    first in the order.
     """
     leads = tiered_leads(businesses, organizations, profile)
+    if tiers is not None:
+        leads = leads.filter(F.col("tier").isin(*tiers))
     return global_row_number(leads if columns is None else leads.select(*columns, *SCORES), rank_order(), "rank")
 
 
 def eligible_prospects(ranked: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Tier A or B with an unknown drive time or one within the limit."""
     d = F.col("drive_time_minutes")
-    return ranked.filter(F.col("tier").isin("A", "B") & (d.isNull() | (d <= profile.max_drive_minutes)))
+    return ranked.filter(F.col("tier").isin(*CALL_TIERS) & (d.isNull() | (d <= profile.max_drive_minutes)))
 
 
 def group_key() -> Column:
@@ -178,7 +183,7 @@ def top_prospects(ranked: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Data
 
 def call_list(businesses: DataFrame, organizations: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """``top_prospects`` of all listings with all lead columns, which only the listings on it carry."""
-    ranked = ranked_leads(businesses, organizations, profile, CALL_COLUMNS)
+    ranked = ranked_leads(businesses, organizations, profile, CALL_COLUMNS, CALL_TIERS)
     listed = top_prospects(ranked, profile).select("id", "rank", "group_rank")
     kept = businesses.select(*LEAD_COLUMNS).join(listed, "id")
     return score_tiers(leads_with_orgs(kept, organizations), profile)

@@ -10,8 +10,9 @@ from leadforge.profile import DEFAULT_PROFILE
 from leadforge.sources.tables import load
 
 
-def _ranked(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return rank.ranked_leads(load(spark, data_dir, "businesses"), load(spark, data_dir, "organizations"), columns=columns)
+def _ranked(spark: SparkSession, data_dir: str, columns: list[str], tiers: tuple[str, ...] | None = None) -> DataFrame:
+    return rank.ranked_leads(load(spark, data_dir, "businesses"), load(spark, data_dir, "organizations"), columns=columns,
+                             tiers=tiers)
 
 
 def leads_with_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +40,13 @@ def eligible_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_representative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best eligible lead per organization with the group's best rank."""
-    ranked = _ranked(spark, data_dir, rank.CALL_COLUMNS)
+    ranked = _ranked(spark, data_dir, rank.CALL_COLUMNS, rank.CALL_TIERS)
     return rank.pick_representative(rank.eligible_prospects(ranked))
 
 
 def dedup_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representatives left after keeping the first per phone key."""
-    ranked = _ranked(spark, data_dir, rank.CALL_COLUMNS)
+    ranked = _ranked(spark, data_dir, rank.CALL_COLUMNS, rank.CALL_TIERS)
     reps = rank.pick_representative(rank.eligible_prospects(ranked))
     return rank.dedup_by_phone(reps, ranked)
 

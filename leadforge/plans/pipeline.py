@@ -119,7 +119,7 @@ def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-stage counters of an enrichment and export run: stage, metric, value."""
     b, rq, rs, sp = (load(spark, data_dir, n) for n in ("businesses", "route_requests", "route_responses", "site_pages"))
     e = enrichment(spark, b, rq, rs, sp)
-    ranked = rank.ranked_leads(e["businesses"], e["organizations"], columns=rank.CALL_COLUMNS)
+    ranked = rank.ranked_leads(e["businesses"], e["organizations"], columns=rank.CALL_COLUMNS, tiers=rank.CALL_TIERS)
     return _counter_rows(spark, e, rank.top_prospects(ranked), rank.eligible_prospects(ranked))
 
 
