@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,33 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _without(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
-    return docs.join(_stored(ids.select("doc_id").distinct(), label), "doc_id", "left_anti").select(docs.columns)
+def _free(docs: DataFrame, name: str) -> str:
+    """A column name that neither is taken in ``docs`` nor begins one that is."""
+    while any(taken.lower().startswith(name) for taken in docs.columns):
+        name = f"_{name}"
+    return name
+
+
+def _told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a new column, whose name is returned too, that tells different texts apart.
+
+    It holds the id.  Rows that lack one or share it get a negative number made of id and text, so
+    only repeated rows are the same document to a stage.
+    """
+    key = _free(docs, "key")
+    shared = _stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(
+        F.col("doc_id").alias(f"{key}_id"), F.lit(True).alias(f"{key}_shared")), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn(key, F.col("doc_id").cast("long")), key
+    own = -1 - F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2)
+    marked = docs.join(shared, F.col("doc_id").eqNullSafe(F.col(f"{key}_id")), "left")
+    number = F.when(F.col(f"{key}_shared"), own).otherwise(F.col("doc_id").cast("long"))
+    return marked.withColumn(key, number).select(*docs.columns, key), key
+
+
+def _without(docs: DataFrame, key: str, ids: DataFrame, label: str) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in ``ids``, and without that column."""
+    return docs.join(_stored(ids.select(F.col("doc_id").alias(key)).distinct(), label), key, "left_anti").drop(key)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +69,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     but texts without letters.
     """
     model = language.fit_languages(docs)
-    judged = language.identify(docs, model)
-    rejected = judged.where((F.col("score") < LEAST_LANGUAGE_SCORE) | ~F.col("familiar")) if model.languages \
-        else docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return _without(docs, rejected, "other-languages")
+    docs, key = _told_apart(docs)
+    texts = docs.select(F.col(key).alias("doc_id"), "text")
+    rejected = language.identify(texts, model).where((F.col("score") < LEAST_LANGUAGE_SCORE) | ~F.col("familiar")) \
+        if model.languages else texts.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    return _without(docs, key, rejected, "other-languages")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +87,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     kept = found.groupBy("component").agg(F.min(F.struct("doc_id", "bits")).alias("row")).select("row.*")
     counted = found.select("doc_id", F.lit(1).alias("rows"), F.lit(0).alias("kept")).union(
         kept.select("doc_id", F.lit(0), F.lit(1))).groupBy("doc_id").agg(F.sum("rows").alias("rows"), F.sum("kept").alias("kept"))
-    touched = _stored(counted.where("kept = 0 or rows > 1").select("doc_id", (F.col("kept") > 0).alias("mixed")), "near-duplicates")
-    bits = F.udf(lambda text: int(np.uint64(simhash.simhash(text, SHINGLE)).astype(np.int64)), "long")
-    mixed = docs.join(touched.where("mixed"), "doc_id", "left_semi").withColumn("bits", bits(F.col("text").cast("string")))
-    mixed = mixed.join(kept, ["doc_id", "bits"], "left_semi").dropDuplicates(["doc_id", "bits"])
+    mark = _free(docs, "mark")
+    touched = _stored(counted.where("kept = 0 or rows > 1").select("doc_id", (F.col("kept") > 0).alias(mark)), "near-duplicates")
+
+    @F.pandas_udf("long")
+    def bits(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([simhash.simhash(text, SHINGLE) for text in texts], np.uint64).view(np.int64))
+
+    mixed = docs.join(touched.where(mark).drop(mark), "doc_id", "left_semi").withColumn(mark, bits(F.col("text").cast("string")))
+    mixed = mixed.join(kept.withColumnRenamed("bits", mark), ["doc_id", mark], "left_semi").dropDuplicates(["doc_id", mark])
     return docs.join(touched, "doc_id", "left_anti").select(docs.columns).union(mixed.select(docs.columns))
 
 
@@ -73,33 +105,35 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     The rest of a text stays as it is, and ``n_chars`` follows it.  Documents of which nothing is
     left go.
     """
-    spans = passages.shared_passages(docs).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
-    schema = docs.schema
+    columns, schema = docs.columns, docs.schema
+    docs, key = _told_apart(docs)
+    found = f"{key}_spans"
+    spans = passages.shared_passages(docs.select(F.col(key).alias("doc_id"), "text")).groupBy(F.col("doc_id").alias(key)).agg(
+        F.collect_list(F.struct("start_word", "end_word")).alias(found))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [passages.without_words(text or "", [(s["start_word"], s["end_word"]) for s in spans])
-                     for text, spans in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist())]
-            rows = batch.drop_columns(["_spans"])
+            cuts = batch[found].to_pylist()
+            texts = [passages.without_words(text, [(s["start_word"], s["end_word"]) for s in spans]) if spans else text
+                     for text, spans in zip(batch["text"].to_pylist(), cuts)]
+            rows = batch.drop_columns([found])
             rows = rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
             if "n_chars" in rows.schema.names:
-                sizes = pa.array(np.fromiter(map(len, texts), np.int64, len(texts))).cast(batch["n_chars"].type)
-                rows = rows.set_column(rows.schema.get_field_index("n_chars"), "n_chars", sizes)
-            left = [not spans or text.strip() != "" for text, spans in zip(texts, batch["_spans"].to_pylist())]
-            yield rows.filter(pa.array(left, pa.bool_()))
+                sizes = [len(text) if spans else size for text, spans, size in zip(texts, cuts, batch["n_chars"].to_pylist())]
+                rows = rows.set_column(rows.schema.get_field_index("n_chars"), "n_chars", pa.array(sizes, batch["n_chars"].type))
+            yield rows.filter(pa.array([not spans or text.strip() != "" for text, spans in zip(texts, cuts)], pa.bool_()))
 
     stored = _stored(spans, "shared-passages")
-    marked = mark_possible(docs, stored, "doc_id", "_possible")
-    joined = marked.where("_possible").join(stored, "doc_id", "left").select(
-        *docs.columns, F.coalesce("_spans", F.array().cast(stored.schema["_spans"].dataType)).alias("_spans"))
-    return marked.where("not _possible").select(docs.columns).union(joined.mapInArrow(cut, schema))
+    marked = mark_possible(docs, stored, key, f"{key}_possible")
+    joined = marked.where(f"{key}_possible").join(stored, key, "left").select(*columns, found)
+    return marked.where(f"not {key}_possible").select(columns).union(joined.mapInArrow(cut, schema))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table, exactly or with a few edits."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _without(docs, decontaminate.find_items(docs, items), "contaminated")
+    docs, key = _told_apart(docs)
+    return _without(docs, key, decontaminate.find_items(docs.select(F.col(key).alias("doc_id"), "text"), items), "contaminated")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
