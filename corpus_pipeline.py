@@ -8,7 +8,8 @@ never sends the work back behind the last finished stage.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,14 @@ from leadforge.llm import decontaminate, language, packing, passages, simhash
 from leadforge.llm.members import mark_possible
 from leadforge.session import fresh_path, table_path
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 #: Below this score no learned language claims a text.
 LEAST_LANGUAGE_SCORE = 0.35
 #: Words in a shingle of the near-duplicate search.
 SHINGLE = 4
+#: Rows of whole texts that go to Python at a time, a tenth of the usual number, so that tasks side by side stay small.
+TEXTS_AT_A_TIME = 1_000
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -33,6 +38,16 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _in_small_portions(stage: Stage) -> Stage:
+    """``stage`` with fewer texts at a time in each task's memory, also while its result is written."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_A_TIME)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def _free(docs: DataFrame, name: str) -> str:
     """A column name that neither is taken in ``docs`` nor begins one that is."""
     while any(taken.lower().startswith(name) for taken in docs.columns):
@@ -62,6 +77,7 @@ def _without(docs: DataFrame, key: str, ids: DataFrame, label: str) -> DataFrame
     return docs.join(_stored(ids.select(F.col("doc_id").alias(key)).distinct(), label), key, "left_anti").drop(key)
 
 
+@_in_small_portions
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those that no learned language claims or shares its letters with.
 
@@ -76,6 +92,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return _without(docs, key, rejected, "other-languages")
 
 
+@_in_small_portions
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, with the smallest id.
 
@@ -99,6 +116,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(touched, "doc_id", "left_anti").select(docs.columns).union(mixed.select(docs.columns))
 
 
+@_in_small_portions
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has too.
 
@@ -129,6 +147,7 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return marked.where(f"not {key}_possible").select(columns).union(joined.mapInArrow(cut, schema))
 
 
+@_in_small_portions
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table, exactly or with a few edits."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
@@ -136,6 +155,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _without(docs, key, decontaminate.find_items(docs.select(F.col(key).alias("doc_id"), "text"), items), "contaminated")
 
 
+@_in_small_portions
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of 2048 tokens."""
     return packing.pack(docs, os.environ["TOKENIZER_DIR"])

@@ -100,7 +100,7 @@ def orgs_by_name(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _phone_address_groups(with_org1: DataFrame) -> DataFrame:
+def phone_address_groups(with_org1: DataFrame) -> DataFrame:
     """Acting pass-2 groups with their sequence, target and chosen name."""
     candidates = with_org1.filter(
         F.col("phone").isNotNull() & (F.col("phone") != "") & F.col("phone_key").isNotNull()
@@ -135,7 +135,7 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
     with_org1 = lookup_join(keyed, pass1.select("domain", "org1", F.col("location_count").alias("_w")),
                             "domain", "_w", "left", hot_rows).drop("_w")
 
-    acting = materialize(_phone_address_groups(with_org1))
+    acting = materialize(phone_address_groups(with_org1))
     # A central phone at one building can gather a large share of all
     # listings, so big groups are attached by broadcast, the rest by shuffle.
     # The group's name and kind ride along, so the targets below come from
