@@ -2,11 +2,14 @@
 
 Items and documents are compared as word sequences.  The CGK random walk turns a window of words
 into a string in which few edits change few places; sampling places of it gives hashes that edited
-copies are likely to share.  Every candidate is then verified by its exact edit distance.
+copies are likely to share.  Half of the walks see only a word's outline, its first and last
+letter and about how long it is, which most misspellings keep.  Every candidate is then verified by its exact
+edit distance.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +21,8 @@ from leadforge.session import table_path
 
 #: White space and ASCII punctuation part words; A-Z are lower-cased.
 PART = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: Scripts that don't part words: each of their characters is compared as a word (South-East Asian, Japanese, Chinese).
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Independent walks, samples of each walk's output, and the places in a sample.  One walk may part two similar
 #: windows for good, which no further sample of it mends.
 WALKS, SAMPLES, PLACES = 6, 4, 5
@@ -31,12 +36,21 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 
 def words_of(text: str | None) -> list[bytes]:
     """Words that are compared."""
-    return (text or "").encode().translate(PART).split()
+    text = text or ""
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return text.encode().translate(PART).split()
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    """Python's own hashes: items are hashed again in each process that reads documents."""
-    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64) * ODD
+def _symbols(words: list[bytes]) -> np.ndarray:
+    """What the walks see of each word: in the first row its hash, in the second that of its outline.
+
+    The hashes are Python's own, as items are hashed again in each process that reads documents.
+    Words that begin with a letter outside ASCII may be a single character and have no other outline.
+    """
+    whole = np.fromiter(map(hash, words), np.int64, len(words))
+    outline = np.fromiter((word[0] << 16 | word[-1] << 8 | len(word) >> 1 if word[0] < 128 else hash(word) for word in words), np.int64, len(words))
+    return np.stack([whole, outline]).view(np.uint64) * ODD
 
 
 def window_size(n: int) -> int:
@@ -50,20 +64,21 @@ def window_size(n: int) -> int:
     return size
 
 
-def walk_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """``TABLES`` hashes of the CGK embedding of each window of ``size`` word hashes.
+def walk_hashes(symbols: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """``TABLES`` hashes of the CGK embedding of each window of ``size`` words, given as ``_symbols``.
 
-    The walk writes the current word at each step and moves on if a random bit of that step and word
+    The walks take turns with the rows of ``symbols``.  A walk writes the current word at each step and moves on if a random bit of that step and word
     says so; behind the window it writes zeros.  It takes ``2 * size`` steps to reach the end of most
     windows, so places are drawn from these only.
     """
     steps = 2 * size
     draw = np.random.default_rng(size)
     strips = np.linspace(0, steps, PLACES + 1)  # one place from each, as neighbours often hold the same word
-    padded = np.r_[words, np.zeros(size, np.uint64)]
+    rows = np.pad(symbols, ((0, 0), (0, size)))
     end = starts + size
     found = np.zeros((TABLES, len(starts)), np.uint64) + np.arange(TABLES, dtype=np.uint64)[:, None]
-    for walk in np.split(found, WALKS):
+    for number, walk in enumerate(np.split(found, WALKS)):
+        padded = rows[number % len(rows)]
         keys = draw.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
         places = draw.uniform(strips[:-1], strips[1:], (SAMPLES, PLACES)).astype(np.int64)
         at = starts.copy()
@@ -112,7 +127,7 @@ class ItemIndex:
             keys, owners, offsets = [], [], []
             for k in members:
                 starts = np.arange(len(self.words[k]) - size + 1)
-                keys.append(walk_hashes(_hashes(self.words[k]), starts, size).ravel())
+                keys.append(walk_hashes(_symbols(self.words[k]), starts, size).ravel())
                 owners.append(np.full(TABLES * len(starts), k))
                 offsets.append(np.tile(starts, TABLES))
             keys, owners, offsets = map(np.concatenate, (keys, owners, offsets))
@@ -121,18 +136,18 @@ class ItemIndex:
             hint[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
             self.tables[size] = hint, keys[order], owners[order], offsets[order]
 
-    def candidates(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def candidates(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Rows (document, item, word at which the item would start), without repeats.
 
-        ``words`` holds the documents' word hashes one after the other, up to ``ends``.
+        ``symbols`` holds those of the documents' words one after the other, up to ``ends``.
         """
         begins, out = np.r_[0, ends[:-1]], [np.empty((0, 3), np.int64)]
         for size, (hint, keys, owners, offsets) in self.tables.items():
             stride = max(1, size // 2)
-            starts = np.arange(0, len(words) - size + 1, stride)
+            starts = np.arange(0, symbols.shape[1] - size + 1, stride)
             if not len(starts):
                 continue
-            for found in walk_hashes(words, starts, size):
+            for found in walk_hashes(symbols, starts, size):
                 hit = np.flatnonzero(hint[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
                 low = np.searchsorted(keys, found[hit], "left")
                 times = np.searchsorted(keys, found[hit], "right") - low
@@ -149,7 +164,7 @@ def _verified(index: ItemIndex, docs: list[list[bytes]], similarity: float) -> I
     ends = np.cumsum(np.fromiter(map(len, docs), np.int64, len(docs)))
     best: dict[tuple[int, int], tuple[float, int]] = {}
     tried: dict[tuple[int, int], int] = {}
-    for doc, k, start in index.candidates(_hashes(words), ends).tolist():
+    for doc, k, start in index.candidates(_symbols(words), ends).tolist():
         item = index.words[k]
         slack = 1 + int(len(item) * (1 - similarity))
         if best.get((doc, k), (0, 0))[0] == 1 or tried.get((doc, k), -len(item)) > start - max(1, slack // 2):
@@ -169,7 +184,9 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
 
     An item is found if some stretch of the document is at most ``1 - similarity`` of the item's
     length in edits away from it, counted in bytes of the lower-cased words.  Exact copies are
-    always found.  Items and texts that are null or without words match nothing; a repeated row on
+    always found, and nearly all in which up to a third of the words are changed or misspelled; the
+    more words are touched, the more copies are missed.  Characters of scripts without spaces are words
+    of their own, also in ``first_word``.  Items and texts that are null or without words match nothing; a repeated row on
     either side gives a row of its own.  Items are searched for in blocks, so their number is free.
     """
     rows = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text <> ''").collect()
