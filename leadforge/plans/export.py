@@ -10,7 +10,8 @@ from leadforge.profile import DEFAULT_PROFILE
 from leadforge.sources.tables import load
 
 
-def _ranked(spark: SparkSession, data_dir: str, columns: list[str], tiers: tuple[str, ...] | None = None) -> DataFrame:
+def _ranked(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+            tiers: tuple[str, ...] | None = None) -> DataFrame:
     return rank.ranked_leads(load(spark, data_dir, "businesses"), load(spark, data_dir, "organizations"), columns=columns,
                              tiers=tiers)
 

@@ -66,7 +66,7 @@ def test_retry_reasons_and_rebatching(spark):
         (3, 1, "no_route", 200, 0, 0),
         (4, 2, "missing", None, 0, 1),
         (5, 3, "failed", 500, 1, 0),
-        (7, 5, "no_route", 200, 1, 1),
+        (7, 5, "failed", 200, 1, 1),
         (9, 8, "missing", None, 2, 0),
         (10, 9, "failed", None, 2, 1),
     ]
