@@ -24,6 +24,12 @@ def haversine_miles(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
     return F.lit(radius * 2) * F.asin(F.sqrt(a))
 
 
+def on_globe(lat: Column, lng: Column, radius: float) -> dict[str, Column]:
+    """A place's coordinates ``x``, ``y`` and ``z`` from the centre of the globe."""
+    level = F.cos(F.radians(lat)) * radius
+    return {"x": level * F.cos(F.radians(lng)), "y": level * F.sin(F.radians(lng)), "z": F.sin(F.radians(lat)) * radius}
+
+
 def miles_from_origin(lat: Column, lng: Column, profile: Profile = DEFAULT_PROFILE) -> Column:
     return haversine_miles(F.lit(profile.origin_lat), F.lit(profile.origin_lng), lat, lng,
                            profile.earth_radius_miles)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadforge.functions.geo import haversine_miles
+from leadforge.functions.geo import haversine_miles, on_globe
 from leadforge.operators.rank import group_key
 from leadforge.ordering import materialize
 from leadforge.profile import DEFAULT_PROFILE, Profile
@@ -22,11 +22,6 @@ FIRST_WIDTH = 0.25
 WIDER = 4
 
 
-def _on_globe(lat: Column, lng: Column, radius: float) -> dict[str, Column]:
-    level = F.cos(F.radians(lat)) * radius
-    return {"x": level * F.cos(F.radians(lng)), "y": level * F.sin(F.radians(lng)), "z": F.sin(F.radians(lat)) * radius}
-
-
 def _nearest(asking: DataFrame, sites: DataFrame, width: float, count: int, profile: Profile) -> DataFrame:
     """The ``count`` nearest sites of other practices in the cells around each asking site."""
     cell = lambda name: F.floor(F.col(name) / width)
@@ -55,7 +50,7 @@ def nearest_competitors(businesses: DataFrame, count: int = 5, profile: Profile
         "id", "business_category", "lat", "lng", group_key().alias("practice"))
     spot = ["business_category", "lat", "lng"]
     listings = materialize(taking_part.withColumn("site", F.min("id").over(Window.partitionBy(*spot, "practice"))))
-    points = _on_globe(F.col("lat"), F.col("lng"), profile.earth_radius_miles)
+    points = on_globe(F.col("lat"), F.col("lng"), profile.earth_radius_miles)
     asking = materialize(listings.filter("id = site").drop("id").withColumns(points))
     first = F.row_number().over(Window.partitionBy(*spot).orderBy("site"))
     sites = materialize(asking.withColumn("_first", first).filter(F.col("_first") <= count + 1).drop("_first"))

@@ -110,6 +110,13 @@ SITE_PAGES = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+# What outage alerts keep of a page.
+SITE_STATES = T.StructType([
+    T.StructField("site", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("down", T.BooleanType()),
+])
+
 SPLIT_SEARCHES = T.StructType([
     T.StructField("split_id", T.LongType(), False),
     T.StructField("query", T.StringType(), False),
