@@ -80,19 +80,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, dictiona
                 level: int = 3) -> QualityModel:
     """Learn from at most ``sample`` labelled documents per class, and as many for the calibration.
 
-    A document gives the dictionary the one block of its text that its id picks.  Rows without text
+    A quarter of the labelled documents, picked by id, is set aside for the calibration, so that the
+    dictionaries hold none of its texts.  Each other document gives them the one block of its text
+    that its id picks.  Rows without text
     or label teach nothing.  If a class is missing, its dictionary is empty and the labels' share
     decides alone.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
     picked = F.xxhash64("doc_id")
-    chosen = [known.where(f"quality = {value}").orderBy(picked).limit(sample).withColumn("use", F.lit(value))
+    aside = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(4)) == 0
+    chosen = [known.where(f"quality = {value}").where(~aside).orderBy(picked).limit(sample).withColumn("use", F.lit(value))
               for value in (0, 1)]
-    trial = known.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(sample).withColumn("use", F.lit(2))
-    wanted = chosen[0].union(chosen[1]).union(trial)  # 3 * sample rows at most
+    trial = known.where(aside).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(sample)
+    wanted = chosen[0].union(chosen[1])  # 2 * sample rows at most
     texts = docs.select("doc_id", "text").where("text <> ''")
     start = F.pmod(picked, F.ceil(F.length("text") / BLOCK)) * BLOCK + 1
-    rows = texts.join(F.broadcast(wanted.where("use < 2")), "doc_id").select(
+    rows = texts.join(F.broadcast(wanted), "doc_id").select(
         "use", F.substring(F.col("text"), start.cast("int"), F.lit(BLOCK)).alias("block")).collect()
     good, bad = (_dictionary([row.block.encode()[:BLOCK] for row in rows if row.use == use], dictionary) for use in (1, 0))
     tested = texts.join(F.broadcast(trial), "doc_id")

@@ -3,8 +3,8 @@
 The tree predicts each byte from the longest known context before it.  Contexts are byte strings of
 at most ``DEPTH`` bytes; one is kept if it is frequent enough and its next-byte counts diverge from
 those of its parent, the context without the first byte.  A word's probability mixes its spelling
-under the tree with its frequency; words never seen in training share the probability of one event,
-as they do in the baseline.
+under the tree with its frequency in training, which is zero for a new word: that one has the
+probability of its spelling alone, so a likely new word scores better than noise.
 """
 
 from __future__ import annotations
@@ -213,23 +213,21 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, common_share: float = 1e-6, spelling: float = 0.3) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, common_share: float = 1e-6, spelling: float = 0.6) -> DataFrame:
     """Score every text of ``docs`` with a model of all texts of ``training``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: tokens of the text with
     its end, those seen in training, all training tokens, the log10 probability under smoothed word
-    frequencies, and the model's.  ``spelling`` is the suffix tree's share in a known word's
-    probability; that of a new word is the share of training tokens that occur once.  Null and empty
+    frequencies, and the model's.  ``spelling`` is the suffix tree's share in every word's
+    probability, so the probabilities of all words add up to one.  Null and empty
     texts are their end alone.  Rows that repeat a ``doc_id`` are added up.  Words that make up at
     least ``common_share`` of training, at most 1 / ``common_share`` of them, are looked up where
     the texts are read; the others meet their counts in a join.
     """
     spark = docs.sparkSession
     counts = materialize(count_words(training))
-    total, distinct, once = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     room = float(np.log10(total + 0.5 * (distinct + 1)))
-    new = (once + 1) / (total + 2)
     frequent = F.col("n") >= max(1, total * common_share)
     common = counts.where(frequent).toPandas().sort_values("word")
     held = spark.sparkContext.broadcast((common.word.to_numpy(np.int64), common.n.to_numpy(float), fit_tree(training)))
@@ -253,8 +251,7 @@ def score_texts(docs: DataFrame, training: DataFrame, common_share: float = 1e-6
                 slot, known = _find(words, hashes)
                 n = np.where(known, seen[slot] if len(seen) else 1, 1)
                 base = np.where(known, np.log10(n + 0.5), 0)
-                score = np.where(known, np.log10((1 - new) * (
-                    (1 - spelling) * n / max(total, 1) + spelling * 10 ** spelled)), 0)
+                score = np.where(known, np.log10((1 - spelling) * n / max(total, 1) + spelling * 10 ** spelled), 0)
                 ids = part["doc_id"].to_numpy(zero_copy_only=False)
                 rare = ~known
                 zeros = np.zeros(rare.sum(), np.int64)
@@ -268,15 +265,15 @@ def score_texts(docs: DataFrame, training: DataFrame, common_share: float = 1e-6
         scan, "doc_id long, word long, rare boolean, n_tokens long, n_known long, base_score double, score double")
     met = rows.join(counts.where(~frequent), "word", "left")
     seen_rarely = F.col("rare") & F.col("n").isNotNull()
-    chance = (1 - new) * ((1 - spelling) * F.col("n") / max(total, 1) + spelling * F.pow(F.lit(10.0), "score"))
+    chance = (1 - spelling) * F.col("n") / max(total, 1) + spelling * F.pow(F.lit(10.0), "score")
     return met.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_known") + F.count_if(seen_rarely)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.sum("base_score") + F.sum(F.when(F.col("rare"), F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0))
          - F.sum("n_tokens") * room).alias("base_score"),
-        F.sum(F.when(seen_rarely, F.log10(chance)).when(F.col("rare"), float(np.log10(new))).otherwise(F.col("score")))
-        .alias("score"))
+        F.sum(F.when(seen_rarely, F.log10(chance)).when(F.col("rare"), F.col("score") + float(np.log10(spelling)))
+              .otherwise(F.col("score"))).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
