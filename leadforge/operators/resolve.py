@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from leadforge.functions.geo import haversine_miles
 from leadforge.functions.keys import with_listing_keys
-from leadforge.operators.skew import DEFAULT_HOT_ROWS, lookup_join
+from leadforge.operators.skew import DEFAULT_HOT_ROWS, by_shuffle, lookup_join
 from leadforge.ordering import materialize
 from leadforge.profile import DEFAULT_PROFILE, Profile
 
@@ -223,8 +223,8 @@ def close_address_pairs(keyed: DataFrame, pass1: DataFrame | None = None,
 
     Each building sits at its lowest-id listing.  Points are bucketed into 3-D
     grid cells one threshold wide on a sphere of the earth's radius (valid at
-    the poles and the date line); a point is compared only with the 27 cells
-    around it, so no domain is paired all-against-all.
+    the poles and the date line); a point is compared only with its own cell
+    and the 26 around it, so no domain is paired all-against-all.
 
     The organization name comes from ``pass1`` when given; otherwise the
     name choice (a max) is taken per building in the same aggregate and
@@ -245,21 +245,21 @@ def close_address_pairs(keyed: DataFrame, pass1: DataFrame | None = None,
     lat_r, lng_r = F.radians("lat"), F.radians("lng")
     xyz = [F.cos(lat_r) * F.cos(lng_r), F.cos(lat_r) * F.sin(lng_r), F.sin(lat_r)]
     cells = sites.select("*", *[F.floor(c * F.lit(r / thr)).alias(n) for c, n in zip(xyz, ("cx", "cy", "cz"))])
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    near = (cells.withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
-            .withColumn("dz", F.explode(offsets))
-            .select(F.col("domain"), F.col("address_key").alias("key_b"), F.col("pid").alias("pid_b"),
-                    F.col("lat").alias("lat_b"), F.col("lng").alias("lng_b"),
-                    (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"),
-                    (F.col("cz") + F.col("dz")).alias("cz")))
-    home = cells.select("domain", F.col("address_key").alias("key_a"), F.col("pid").alias("pid_a"),
-                        F.col("lat").alias("lat_a"), F.col("lng").alias("lng_a"), "cx", "cy", "cz")
-    pairs = home.join(near, ["domain", "cx", "cy", "cz"]).filter(F.col("key_a") < F.col("key_b"))
-    first_is_a = F.col("pid_a") < F.col("pid_b")
-    miles = F.when(first_is_a, haversine_miles(F.col("lat_a"), F.col("lng_a"), F.col("lat_b"), F.col("lng_b"), r)) \
-        .otherwise(haversine_miles(F.col("lat_b"), F.col("lng_b"), F.col("lat_a"), F.col("lng_a"), r))
-    close = pairs.withColumn("miles", miles).filter(F.col("miles") < thr)
-    named = close.join(names, "domain")
+    # Of two opposite neighbours one is enough: the other building looks from the other side.
+    steps = [(x, y, z) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1) if (x, y, z) >= (0, 0, 0)]
+    around = F.array(*[F.struct(*[(F.col(n) + i).alias(n) for n, i in zip(("cx", "cy", "cz"), step)],
+                                F.lit(step == (0, 0, 0)).alias("own")) for step in steps])
+    place = lambda side: F.struct("address_key", "pid", "lat", "lng").alias(side)
+    near = cells.select("domain", place("q"), F.inline(around))
+    home = cells.select("domain", place("p"), "cx", "cy", "cz")
+    pairs = home.join(by_shuffle(near), ["domain", "cx", "cy", "cz"]).filter(~F.col("own") | (F.col("p.pid") < F.col("q.pid")))
+    first_is_p = F.col("p.pid") < F.col("q.pid")
+    pairs = pairs.select("domain", F.when(first_is_p, F.col("p")).otherwise(F.col("q")).alias("p"),
+                         F.when(first_is_p, F.col("q")).otherwise(F.col("p")).alias("q"))
+    miles = haversine_miles(F.col("p.lat"), F.col("p.lng"), F.col("q.lat"), F.col("q.lng"), r)
+    close = pairs.select("domain", F.least("p.address_key", "q.address_key").alias("key_a"),
+                         F.greatest("p.address_key", "q.address_key").alias("key_b"), miles.alias("miles")).filter(F.col("miles") < thr)
+    named = close.join(by_shuffle(names), "domain")
     return named.select("domain", "key_a", "key_b", "org_name",
                         F.floor(F.col("miles") * F.lit(1609)).cast("long").alias("metres"))
 

@@ -81,3 +81,16 @@ def test_close_pairs_use_grid_cells(spark):
     keyed = resolve.keyed_listings(listing_rows(spark, rows))
     got = resolve.close_address_pairs(keyed, resolve.orgs_by_domain(keyed)).collect()
     assert [(r["key_a"], r["key_b"], r["metres"]) for r in got] == [("1 oak st, x", "2 oak st, x", 55)]
+
+
+def test_close_buildings_are_met_by_shuffle_in_every_direction(spark, capsys):
+    # Buildings around one in the middle, 55 metres away, so that each lies in another cell of the grid.
+    steps = [(x, y) for x in (-1, 0, 1) for y in (-1, 0, 1)]
+    rows = [dict(id=i, place_id=str(i), name="A", website="a.test", address=f"{i} Oak St, X",
+                 lat=35.0 + 0.0005 * x, lng=-82.0 + 0.0006 * y) for i, (x, y) in enumerate(steps, 1)]
+    keyed = resolve.keyed_listings(listing_rows(spark, rows))
+    pairs = resolve.close_address_pairs(keyed)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    middle = [r for r in pairs.collect() if "5 oak st, x" in (r["key_a"], r["key_b"])]
+    assert len(middle) == 8 and all(r["key_a"] < r["key_b"] for r in middle)
