@@ -1,20 +1,21 @@
 """Nearest competitors: an exact search for the closest practices, in widening cells of a grid.
 
 The grid is laid through the globe, over coordinates in miles from its centre, so cells are equally
-wide everywhere and nothing special happens at the date line or the poles.  Everything within one
-cell width of a point lies in the 27 cells around it.  A practice whose competitors are found within
-that width is done; only the others look again in cells four times as wide.
+wide everywhere and nothing special happens at the date line or the poles.  Everything within half a
+cell width of a point lies in the 8 cells nearest to it.  A practice whose competitors are found within
+that distance is done; only the others look again four times as far.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadforge.functions.geo import haversine_miles, on_globe
 from leadforge.operators.rank import group_key
+from leadforge.operators.skew import by_shuffle
 from leadforge.ordering import materialize
 from leadforge.profile import DEFAULT_PROFILE, Profile
 
@@ -22,17 +23,29 @@ FIRST_WIDTH = 0.25
 WIDER = 4
 
 
-def _nearest(asking: DataFrame, sites: DataFrame, width: float, count: int, profile: Profile) -> DataFrame:
-    """The ``count`` nearest sites of other practices in the cells around each asking site."""
-    cell = lambda name: F.floor(F.col(name) / width)
-    looking = asking
+def _cell(place: Column, width: float) -> Column:
+    return F.floor(place / (2 * width))
+
+
+def cells_in_reach(asking: DataFrame, width: float) -> DataFrame:
+    """Each site once per grid cell that may hold something within ``width``: two along each axis."""
     for name in "xyz":
-        looking = looking.withColumn(f"c{name}", F.explode(F.sequence(cell(name) - 1, cell(name) + 1)))
-    held = sites.select("business_category", *(cell(name).alias(f"c{name}") for name in "xyz"), F.col("site").alias("competitor_id"),
+        reached = F.sequence(_cell(F.col(name) - width, width), _cell(F.col(name) + width, width))
+        asking = asking.withColumn(f"c{name}", F.explode(reached)).drop(name)
+    return asking
+
+
+def _nearest(asking: DataFrame, sites: DataFrame, width: float, count: int, profile: Profile) -> DataFrame:
+    """The ``count`` nearest sites of other practices within ``width`` of each asking site, or of all if that spans the globe."""
+    held = sites.select("business_category", *(_cell(F.col(name), width).alias(f"c{name}") for name in "xyz"), F.col("site").alias("competitor_id"),
                         F.col("practice").alias("other"), F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"))
-    met = looking.join(held, ["business_category", "cx", "cy", "cz"]).filter("practice <> other")
+    met = cells_in_reach(asking, width).join(by_shuffle(held), ["business_category", "cx", "cy", "cz"]).filter("practice <> other")
     miles = F.round(haversine_miles(F.col("lat"), F.col("lng"), F.col("to_lat"), F.col("to_lng"), profile.earth_radius_miles), 3)
-    best = met.groupBy("site", "other").agg(F.min(F.struct(miles.alias("miles"), "competitor_id")).alias("best"))
+    met = met.select("site", "other", "competitor_id", miles.alias("miles"))
+    if width < 2 * profile.earth_radius_miles:
+        met = met.filter(F.col("miles") < width)
+    # Dealt by site at once, as the places below need them.
+    best = met.repartition("site").groupBy("site", "other").agg(F.min(F.struct("miles", "competitor_id")).alias("best"))
     place = F.row_number().over(Window.partitionBy("site").orderBy("best"))
     return best.withColumn("position", place).filter(F.col("position") <= count).select("site", "position", "best.competitor_id", "best.miles")
 
