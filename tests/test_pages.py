@@ -76,3 +76,14 @@ def test_not_pending_listings_are_left_out(spark):
     b = listing_rows(spark, [dict(id=1, place_id="p", name="A", website=SITE, email="", description="",
                                   multi_location_signals=[]), dict(id=2, place_id="q", name="B", website="")])
     assert pages.enrich_from_sites(b, _pages(spark, [(SITE, 200, "x@alpha.test", None)])).count() == 0
+
+
+def test_page_values_read_the_features_once(spark, capsys):
+    features = spark.createDataFrame(
+        [("u", ["b@x.test", "a@x.test"], " Teeth &amp; gums ", ["1 Oak St"]), ("v", [], "Plain", []), ("w", [], None, [])],
+        "url string, emails array<string>, meta_content string, addresses array<string>")
+    values = pages.page_values(features)
+    values.explain()
+    assert "Union" not in capsys.readouterr().out
+    assert {r.url: (r.email, r.description) for r in values.collect()} == {
+        "u": ("a@x.test", "Teeth & gums"), "v": (None, "Plain"), "w": (None, None)}
