@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from leadforge.functions import geo
 from leadforge.operators.landed import is_json_array
+from leadforge.operators.skew import by_shuffle
 from leadforge.ordering import global_row_number
 from leadforge.profile import DEFAULT_PROFILE, Profile
 from leadforge.schemas import ROUTE_ELEMENT
@@ -148,10 +149,11 @@ def apply_updates(businesses: DataFrame, patch: DataFrame, columns: list[str]) -
     """Overwrite ``columns`` by id from ``patch`` (NULL included); other rows and columns stay.
 
     The patch is unique on id, so the left join keeps the row count; patch
-    ids absent from the table are ignored.
+    ids absent from the table are ignored.  Several patches in a row shuffle the
+    table once, as all are joined on the id.
     """
     p = patch.select(F.col("id"), F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in columns])
-    joined = businesses.join(p, "id", "left")
+    joined = businesses.join(by_shuffle(p), "id", "left")
     out = [F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
            for c in businesses.columns]
     return joined.select(*out)

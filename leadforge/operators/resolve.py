@@ -132,7 +132,8 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
     keyed = materialize(keyed_listings(businesses, profile))
     # One row per domain; read by the lookup below, the organization table and callers.
     pass1 = materialize(orgs_by_domain(keyed, profile))
-    with_org1 = lookup_join(keyed, pass1.select("domain", "org1", F.col("location_count").alias("_w")),
+    callers = keyed.select("id", "name", "is_provider", "domain", "name_key", "phone", "phone_key", "address_key")
+    with_org1 = lookup_join(callers, pass1.select("domain", "org1", F.col("location_count").alias("_w")),
                             "domain", "_w", "left", hot_rows).drop("_w")
 
     acting = materialize(phone_address_groups(with_org1))
@@ -146,7 +147,7 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
                       F.col("n").alias("_w")),
         ["phone_key", "address_key"], "_w", "left", hot_rows,
     ).drop("_w").withColumn("org2", F.coalesce(F.col("target"), F.col("org1")))
-    with_org2 = materialize(with_org2)
+    with_org2 = materialize(with_org2.drop("name", "is_provider", "phone", "phone_key"))
 
     # A group's rows are exactly its members, so the row count is the sum of group sizes.
     targets = with_org2.filter(F.col("grp_seq").isNotNull()).groupBy("target").agg(
@@ -213,7 +214,7 @@ def resolve(businesses: DataFrame, profile: Profile = DEFAULT_PROFILE,
 
 def relink(businesses: DataFrame, links: DataFrame) -> DataFrame:
     """Listings with their resolved ``organization_id`` (one row per listing, joined on the unique id)."""
-    return businesses.drop("organization_id").join(links.select("id", "organization_id"), "id", "left") \
+    return businesses.drop("organization_id").join(by_shuffle(links.select("id", "organization_id")), "id", "left") \
         .select(*businesses.columns)
 
 

@@ -1,9 +1,9 @@
 """Whole-stage jobs: enrichment and the end-to-end refresh.
 
-Each stage writes a new listing snapshot under the shared work folder and
-the next stage reads it back.  That cuts lineage between stages, lets a
-lost executor recompute only the current stage, and makes a stop between
-stages a harmless replay: pending work is recognised from the data itself.
+Each stage stores what it found per listing under the shared work folder and
+later stages read it back.  That cuts lineage between stages, lets a lost
+executor recompute only the current stage, and makes a stop between stages a
+harmless replay: pending work is recognised from the data itself.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from leadforge.plans import collect as collect_plan
 from leadforge.schemas import BUSINESSES, ORGANIZATIONS
 from leadforge.session import fresh_path
 from leadforge.sources import csv_sinks
-from leadforge.sources.tables import conform, load, load_tables, read_table, write_snapshot
+from leadforge.sources.tables import conform, load, load_tables, read_table, stored, write_snapshot
+
+SITE_COLUMNS = ["email", "description", "multi_location_signals"]
 
 
 def _write_read(spark: SparkSession, df: DataFrame, label: str, name: str = "businesses") -> tuple[DataFrame, str]:
@@ -29,7 +31,7 @@ def _write_read(spark: SparkSession, df: DataFrame, label: str, name: str = "bus
 def website_stage(spark: SparkSession, businesses: DataFrame, site_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge mined website values into pending listings; returns (new table, values found per pending listing)."""
     found = materialize(pages.site_values(businesses, site_pages))
-    updated = drive.apply_updates(businesses, pages.merge_site_values(found), ["email", "description", "multi_location_signals"])
+    updated = drive.apply_updates(businesses, pages.merge_site_values(found), SITE_COLUMNS)
     table, _ = _write_read(spark, updated, "businesses-websites")
     return table, found
 
@@ -41,22 +43,25 @@ def clean_and_classify(businesses: DataFrame) -> DataFrame:
 
 def enrichment(spark: SparkSession, businesses: DataFrame, route_requests: DataFrame, route_responses: DataFrame,
                site_pages: DataFrame) -> dict:
-    """Drive times, website mining, email cleaning, classification and resolution, stage by stage."""
-    updates = drive.drive_times(drive.pending_drive_times(businesses), drive.parse_route_matrix(route_requests,
-                                                                                                 route_responses))
-    timed, _ = _write_read(spark, drive.apply_updates(businesses, updates, drive.DRIVE_COLUMNS), "businesses-drive")
-    sites_pending = pages.pending_sites(timed).count()
-    mined_table, found = website_stage(spark, timed, site_pages)
-    cleaned = clean_and_classify(mined_table)
-    classified, _ = _write_read(spark, cleaned.drop("cleaned"), "businesses-classified")
-    emails_cleaned = cleaned.filter("cleaned").count()
-    out = resolve.resolve(classified)
+    """Drive times, website mining, email cleaning, classification and resolution.
+
+    Each stage stores only what it found per listing.  Whole listings, with their raw place records,
+    are joined to all of it at once and written as one new snapshot.
+    """
+    updates = stored(drive.drive_times(drive.pending_drive_times(businesses),
+                                       drive.parse_route_matrix(route_requests, route_responses)), "drive-times")
+    found = stored(pages.site_values(businesses, site_pages), "site-values")
+    merged = pages.merge_site_values(found)
+    keys = drive.apply_updates(businesses.select(*resolve.KEY_INPUTS), merged, ["multi_location_signals"])
+    out = resolve.resolve(keys)
+    timed = drive.apply_updates(businesses, updates, drive.DRIVE_COLUMNS)
+    classified = clean_and_classify(drive.apply_updates(timed, merged, SITE_COLUMNS)).drop("cleaned")
     final, final_path = _write_read(spark, resolve.relink(classified, out["links"]), "businesses-enriched")
     orgs, orgs_path = _write_read(spark, out["organizations"], "organizations-enriched", "organizations")
+    emails = businesses.filter(~pages.is_pending()).select("email").unionByName(merged.select("email"))
     return {
         "businesses": final, "organizations": orgs, "businesses_path": final_path, "organizations_path": orgs_path,
-        "drive_updates": updates, "sites_pending": sites_pending, "site_values": found,
-        "emails_cleaned": emails_cleaned,
+        "drive_updates": updates, "site_values": found, "emails_cleaned": classify.clean_junk_emails(emails).filter("cleaned"),
     }
 
 
@@ -89,18 +94,18 @@ def _metric_rows(stage: str, agg: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
-def _counter_rows(spark: SparkSession, e: dict, prospects: DataFrame, eligible: DataFrame) -> DataFrame:
+def _counter_rows(e: dict, prospects: DataFrame, eligible: DataFrame) -> DataFrame:
     """Each stage's counters as its own small aggregate; the results are stacked, never paired."""
     updates = e["drive_updates"]
     drive_counts = updates.agg(
         F.count_if(F.col("drive_time_minutes").isNotNull()).alias("rows_timed"),
         F.count_if(F.col("routed")).alias("rows_routed"))
     site_counts = e["site_values"].agg(
-        F.lit(e["sites_pending"]).cast("long").alias("sites_scanned"),
+        F.count(F.lit(1)).alias("sites_scanned"),
         F.count_if(F.col("new_email").isNotNull()).alias("emails_found"),
         F.count_if(F.col("new_desc").isNotNull()).alias("descriptions_found"),
         F.count_if(F.coalesce(F.size("signals"), F.lit(0)) > 0).alias("signals_found"))
-    cleaned = spark.range(1).select(F.lit(e["emails_cleaned"]).cast("long").alias("emails_cleaned"))
+    cleaned = e["emails_cleaned"].agg(F.count(F.lit(1)).alias("emails_cleaned"))
     orgs = e["organizations"].agg(
         F.count_if((F.col("location_count") >= 2) | F.col("notes").contains("website signals")
                    | (F.col("notes") == resolve.NAME_NOTE)).alias("multi_location_groups"))
@@ -120,7 +125,7 @@ def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     b, rq, rs, sp = (load(spark, data_dir, n) for n in ("businesses", "route_requests", "route_responses", "site_pages"))
     e = enrichment(spark, b, rq, rs, sp)
     ranked = rank.ranked_leads(e["businesses"], e["organizations"], columns=rank.CALL_COLUMNS, tiers=rank.CALL_TIERS)
-    return _counter_rows(spark, e, rank.top_prospects(ranked), rank.eligible_prospects(ranked))
+    return _counter_rows(e, rank.top_prospects(ranked), rank.eligible_prospects(ranked))
 
 
 def prospect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
