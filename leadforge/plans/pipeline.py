@@ -142,7 +142,7 @@ def export_outputs(spark: SparkSession, businesses: DataFrame, organizations: Da
     ranked = rank.ranked_leads(businesses, organizations)
     prospects = rank.top_prospects(ranked)
     paths = {
-        "ranked_csv": csv_sinks.write_ranked_csv(csv_sinks.lead_rows(ranked), spark),
+        "ranked_csv": csv_sinks.write_ranked_csv(csv_sinks.lead_rows(ranked), spark, in_order=True),
         "prospects_csv": csv_sinks.write_prospects_csv(prospects, spark),
         "organizations_csv": csv_sinks.write_organizations_csv(
             reports.organization_rollup(businesses, organizations), spark),

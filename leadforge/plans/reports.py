@@ -74,7 +74,7 @@ def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_ranked_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all ranked leads as the headed lead CSV and read it back with line numbers."""
     ranked = _ranked(spark, data_dir)
-    path = csv_sinks.write_ranked_csv(csv_sinks.lead_rows(ranked), spark)
+    path = csv_sinks.write_ranked_csv(csv_sinks.lead_rows(ranked), spark, in_order=True)
     back = csv_sinks.read_back_csv(spark, path, csv_sinks.LEAD_FIELDS)
     return back.select("line_no", "tier", "name", "phone", "drive_time")
 

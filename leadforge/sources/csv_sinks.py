@@ -69,12 +69,18 @@ def lead_rows(leads: DataFrame) -> DataFrame:
     )
 
 
-def write_ordered_csv(rows: DataFrame, order_col: str, fields: list[str], headers: list[str], path: str) -> None:
-    """Write ``fields`` of ``rows`` in ``order_col`` order under one header line."""
+def write_ordered_csv(rows: DataFrame, order_col: str, fields: list[str], headers: list[str], path: str,
+                      in_order: bool = False) -> None:
+    """Write ``fields`` of ``rows`` in ``order_col`` order under one header line.
+
+    Rows that are ``in_order`` already, over their partitions and within them, are written without a
+    sort; the header then has a part of its own before them.
+    """
     spark = rows.sparkSession
     header = spark.createDataFrame([tuple(headers)], fields).withColumn(order_col, F.lit(0).cast("long"))
     data = rows.select(*[F.col(f).cast("string") for f in fields], F.col(order_col).cast("long"))
-    out = header.unionByName(data).orderBy(F.col(order_col)).drop(order_col)
+    out = header.coalesce(1).unionByName(data)
+    out = (out if in_order else out.orderBy(F.col(order_col))).drop(order_col)
     out.write.options(**WRITE_OPTIONS).csv(path)
 
 
@@ -99,10 +105,14 @@ def read_back_csv(spark: SparkSession, path: str, fields: list[str]) -> DataFram
     return numbered.filter(F.col("line_no") >= 1).select("line_no", *fields)
 
 
-def write_ranked_csv(lead_rows_ranked: DataFrame, spark: SparkSession, path: str | None = None) -> str:
-    """Write all leads in rank order as the headed lead CSV; returns the folder."""
+def write_ranked_csv(lead_rows_ranked: DataFrame, spark: SparkSession, path: str | None = None,
+                     in_order: bool = False) -> str:
+    """Write all leads in rank order as the headed lead CSV; returns the folder.
+
+    Leads straight from ``ranked_leads`` are ``in_order``.
+    """
     path = path or fresh_path(spark, "leads-ranked")
-    write_ordered_csv(lead_rows_ranked, "rank", LEAD_FIELDS, LEAD_HEADERS, path)
+    write_ordered_csv(lead_rows_ranked, "rank", LEAD_FIELDS, LEAD_HEADERS, path, in_order)
     return path
 
 

@@ -34,6 +34,16 @@ def test_csv_round_trip_keeps_quotes_spaces_newlines(spark):
     assert any(r[0] == "A,B,C,D" for r in header)
 
 
+def test_rows_in_order_are_written_without_a_sort(spark, monkeypatch):
+    ranked = global_row_number(spark.range(500).select(F.col("id").cast("string").alias("a"), F.col("id")), [F.col("id").desc()], partitions=5)
+    path = fresh_path(spark, "csv-test")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(ranked), "orderBy", lambda *_: pytest.fail("sorted again"))
+        csv_sinks.write_ordered_csv(ranked, "rank", ["a"], ["A"], path, in_order=True)
+    back = {row.line_no: row.a for row in csv_sinks.read_back_csv(spark, path, ["a"]).collect()}
+    assert back == {i + 1: str(499 - i) for i in range(500)}
+
+
 def test_tier_summary_is_zero_filled(spark):
     b = listing_rows(spark, [dict(id=1, place_id="a", name="a", business_category="pharmacy")])
     tiered = rank.score_tiers(rank.leads_with_orgs(b, org_rows(spark, [])))
