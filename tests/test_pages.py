@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from leadforge.functions.html import emails
 from leadforge.operators import pages
 from tests.conftest import listing_rows
 
@@ -87,3 +90,22 @@ def test_page_values_read_the_features_once(spark, capsys):
     assert "Union" not in capsys.readouterr().out
     assert {r.url: (r.email, r.description) for r in values.collect()} == {
         "u": ("a@x.test", "Teeth & gums"), "v": (None, "Plain"), "w": (None, None)}
+
+
+def test_signals_are_numbered_without_a_shuffle(spark, capsys):
+    # Made-up pages; the second has a reference that only the full table of references decodes.
+    rows = [("u", "<a>About</a><a>Locations &amp; Hours</a><a>Find <b>us</b></a><h2>Our offices</h2>"),
+            ("v", "<a>&amp;lt; locations</a><a>&#76;ocations</a><a>&copy locations&nbsp;</a><a>find&nbsp;us</a>")]
+    found = pages.page_signal_elements(spark.createDataFrame(rows, "url string, html string"))
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted((r.url, r.source, r.position, r.text) for r in found.collect()) == [
+        ("u", "heading", 0, "Our offices"), ("u", "website_link", 0, "Locations & Hours"), ("u", "website_link", 1, "Find us"),
+        ("v", "website_link", 0, "&lt; locations"), ("v", "website_link", 1, "Locations"), ("v", "website_link", 2, "© locations")]
+
+
+def test_emails_are_found_beside_any_other_text(spark):
+    # Made-up addresses: next to each other, at both ends, and after text without any.
+    text = "a@b.org,c.d+e@f-g.com x@y z@y.info@k.com " + "word " * 50 + "<i>h@i.net</i>;@j.org _k@l.edu"
+    got = spark.createDataFrame([(text,)], "t string").select(emails(F.col("t"))).first()[0]
+    assert got == ["a@b.org", "c.d+e@f-g.com", "z@y.info", "h@i.net", "_k@l.edu"]
