@@ -73,3 +73,11 @@ def test_tiers(spark, case):
                rating_count=reviews, multi_location_signals=[("heading", "Our Locations", "/", None)] if sig else None)
     df = listing_rows(spark, [row]).withColumn("distinct_location_count", F.lit(locs).cast("long"))
     assert rank.score_tiers(df).select("tier").first()[0] == want
+
+
+def test_names_and_queries_are_lowered_once(spark, capsys):
+    rows = spark.createDataFrame([("Oak Eye Care", "dentist", None, None)],
+                                 "name string, search_query string, website string, primary_type string")
+    classify.classify_businesses(rows).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("lower(coalesce(name") == plan.count("lower(coalesce(search_query") == 1
