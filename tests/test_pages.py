@@ -92,6 +92,25 @@ def test_page_values_read_the_features_once(spark, capsys):
         "u": ("a@x.test", "Teeth & gums"), "v": (None, "Plain"), "w": (None, None)}
 
 
+def test_pages_come_with_the_sites_that_ask_for_them(spark, capsys):
+    # Made-up listings, one twice, of two sites that ask for the same URL; one page was fetched twice, one without a URL.
+    listings = listing_rows(spark, [dict(id=i, place_id=f"p{i}", name="Alpha", website=w) for i, w in (
+        (1, SITE), (1, SITE), (2, SITE + "/contact/"), (3, "other.test"), (4, None))])
+    shared = (SITE + "/contact", 200, "1 Oak St a@alpha.test", None)
+    df = _pages(spark, [shared, shared, (SITE, 200, "2 Elm Rd", None), (None, 200, "3 Ash St", None),
+                        (SITE + "/about", 500, "4 Ash St", None), ("https://other.test/about", 200, None, None)])
+    _, requests, found = pages.mine_pages(listings, df, ["emails", "addresses"])
+    assert sorted((r.base, r.path_no, r.page, r.emails) for r in found.collect()) == [
+        (SITE, 0, "/", []), (SITE, 1, "/contact", ["a@alpha.test"]), (SITE + "/contact", 0, "/", ["a@alpha.test"])]
+    assert sorted(pages.site_weights(requests).collect()) == [(SITE, 2), (SITE + "/contact", 1), ("https://other.test", 1)]
+    counts = pages.address_counts(found)
+    assert sorted(counts.collect()) == [(SITE, 2), (SITE + "/contact", 1)]
+    counts.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange") == 1
+    merged = sorted((r.id, r.email) for r in pages.enrich_from_sites(listings, df).collect())
+    assert merged == [(1, "a@alpha.test")] * 4 + [(2, "a@alpha.test"), (3, None)]
+
+
 def test_signals_are_numbered_without_a_shuffle(spark, capsys):
     # Made-up pages; the second has a reference that only the full table of references decodes.
     rows = [("u", "<a>About</a><a>Locations &amp; Hours</a><a>Find <b>us</b></a><h2>Our offices</h2>"),
