streaming_collect_listings: shuffle result pages and new places once, without parsed copies

Symptom: streaming_collect_listings shuffled about twice as many MB as its input has.
Evidence: result pages were shuffled with their whole text once to drop repeated pages and again to find where each search stops; then every place was shuffled by its id with both its record and all values parsed from it.
Fix: all pages of a search are shuffled to one partition, where repeated pages and the stop are found. Only the place records are compared by place id, and the values of the places that are new are read from their records afterwards. All collect jobs use the same code.
Effect: at 1 GB of input CPU 582 -> 517 s, shuffle 1.07 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 147 -> 113 MB; at 6 GB of input CPU 1535 -> 1064 s, shuffle 6.46 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 422 -> 286 MB; with hot keys, at 1 GB of input CPU 601 -> 508 s, shuffle 1.07 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 147 -> 113 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadforge.operators.landed import is_json_object
@@ -109,12 +109,14 @@ def search_pages(search_responses: DataFrame) -> DataFrame:
     A repeated page counts once (earliest fetch).  A page stops its search
     when it failed, is not a JSON object, has no places, or has no next-page
     token; a failed or unreadable stopping page adds nothing.  Pages without
-    a page number are skipped.  Columns: query, included_type, page_no,
+    a page number are skipped.  All pages of a search are shuffled to one
+    place once; they are few.  Columns: query, included_type, page_no,
     fetched_micros (``LATEST_MICROS`` if unknown), places.
     """
     earliest = F.coalesce(F.unix_micros("fetched_at"), F.lit(LATEST_MICROS).cast("long"))
     # A page without a number has no place in its search's order and is not read.
-    pages = search_responses.filter(F.col("page_no").isNotNull()).groupBy("query", "included_type", "page_no").agg(
+    numbered = search_responses.filter(F.col("page_no").isNotNull()).repartition("query", "included_type")
+    pages = numbered.groupBy("query", "included_type", "page_no").agg(
         F.min(F.struct(earliest.alias("t"), F.col("http_status").alias("status"), F.col("body").alias("body")))
         .alias("p"))
     parsed = pages.select(
@@ -124,9 +126,9 @@ def search_pages(search_responses: DataFrame) -> DataFrame:
     no_places = F.coalesce(F.size("doc.places"), F.lit(0)) <= 0
     no_token = F.coalesce(F.col("doc.nextPageToken"), F.lit("")) == ""
     flagged = parsed.withColumn("failed", failed).withColumn("stops", failed | no_places | no_token)
-    firsts = flagged.filter("stops").groupBy("query", "included_type").agg(F.min("page_no").alias("stop_at"))
-    kept = flagged.join(firsts.withColumnRenamed("query", "_q").withColumnRenamed("included_type", "_t"),
-                        (flagged["query"] == F.col("_q")) & flagged["included_type"].eqNullSafe(F.col("_t")), "left") \
+    # Pages without a query belong to no search, so none of them stops another.
+    own_stop = F.when(F.col("stops") & F.col("query").isNotNull(), F.col("page_no"))
+    kept = flagged.withColumn("stop_at", F.min(own_stop).over(Window.partitionBy("query", "included_type"))) \
         .filter(F.col("stop_at").isNull() | (F.col("page_no") <= F.col("stop_at"))).filter(~F.col("failed"))
     return kept.select("query", "included_type", "page_no", "fetched_micros", F.col("doc.places").alias("places"))
 
@@ -147,9 +149,13 @@ def parse_places(place_pages: DataFrame) -> DataFrame:
     Absent or JSON-null fields: name ``Unknown``, other strings ``''``,
     numbers NULL, types an empty list.  Values are kept as given.
     """
-    p = F.from_json(F.col("place_json"), PLACE)
-    return place_pages.withColumn("_p", p).select(
-        "query", "included_type", "page_no", "position",
+    return _with_place_values(place_pages, ["query", "included_type", "page_no", "position"])
+
+
+def _with_place_values(places: DataFrame, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of places and the listing columns read from their ``place_json``."""
+    return places.withColumn("_p", F.from_json(F.col("place_json"), PLACE)).select(
+        *kept,
         _text_default(F.col("_p.id")).alias("place_id"),
         F.coalesce(F.col("_p.displayName.text"), F.lit("Unknown")).alias("name"),
         _text_default(F.col("_p.formattedAddress")).alias("address"),
@@ -177,18 +183,20 @@ def ingest(businesses: DataFrame, arrivals: DataFrame, run_time: _dt.datetime |
     """Insert-if-absent by place id: first arrival wins; stored listings never change.
 
     ``arrivals`` are parsed places with ``search_seq``, ``page_no`` and
-    ``position``.  Returns ``winners`` (arrivals that were inserted, with
+    ``position``.  Only their place records are compared and shuffled; the
+    other columns are read again from the records of the new places, which
+    are fewer.  Returns ``winners`` (arrivals that were inserted, with
     their new id) and ``inserted`` (new rows under the listing schema).
     """
-    order = F.struct("search_seq", "page_no", "position")
-    firsts = arrivals.groupBy("place_id").agg(F.min(F.struct(order.alias("o"), *[
-        F.col(c) for c in arrivals.columns if c not in ("place_id",)])).alias("w"))
-    firsts = firsts.select("place_id", "w.*").drop("o")
+    arrival = ["search_seq", "page_no", "position", "query", "included_type"]
+    firsts = arrivals.groupBy("place_id").agg(F.min(F.struct(*arrival, F.col("raw_json").alias("place_json"))).alias("w"))
+    firsts = firsts.select("place_id", "w.*")
     stored_ids = businesses.select("place_id")
     new = firsts.join(stored_ids, "place_id", "left_anti")
     max_id = businesses.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).collect()[0]["m"]
     numbered = global_row_number(new, [F.col("search_seq"), F.col("page_no"), F.col("position")], "arrival_no")
-    winners = numbered.withColumn("id", F.lit(max_id).cast("long") + F.col("arrival_no"))
+    winners = _with_place_values(numbered.drop("place_id"), [*arrival, "arrival_no"]).withColumn(
+        "id", F.lit(max_id).cast("long") + F.col("arrival_no"))
     created = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
     values = {
         "types": F.when(F.size("types") > 0, F.col("types")),

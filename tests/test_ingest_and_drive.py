@@ -43,6 +43,30 @@ def test_failed_page_ends_search_and_log_counts_duplicates(spark):
     assert logged == {q: (21, False), "dentist in Asha NC": (0, False)}
 
 
+def test_search_pages_are_shuffled_once(spark, capsys):
+    page = lambda *ids, token="t": json.dumps({"places": [_place(i) for i in ids], "nextPageToken": token})
+    rows = [("q", None, 1, 200, page("a"), T0), ("q", None, 1, 200, page("later copy"), None), ("q", None, 2, 200, page("b", token=""), T0),
+            ("q", None, 3, 200, page("after the last"), T0), ("q", "", 3, 200, page("c"), T0), ("q", "", None, 200, page("no number"), T0),
+            ("r", None, 1, None, page("failed"), T0), ("r", None, 2, 200, page("after a failure"), T0),
+            (None, None, 1, 500, None, T0), (None, None, 2, 200, page("d"), T0)]
+    found = ingest.read_search_pages(spark.createDataFrame(rows, SEARCH_RESPONSES.simpleString()))
+    assert sorted(json.loads(r.place_json)["id"] for r in found.collect()) == ["a", "b", "c", "d"]
+    found.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_first_arrival_keeps_all_its_values(spark):
+    """A place seen four times, once under each spelling of a missing type; one stored place; places without an id."""
+    pages = [("q", "", 1, 0, "a", "Blank type"), ("q", None, 1, 0, "a", "No type"), ("q", None, 1, 1, "a", "Later"), ("q", None, 2, 0, "a", "Next page"),
+             ("q", None, 1, 2, "known", "Stored"), ("q", None, 1, 3, None, None), ("q", None, 1, 4, None, "Second")]
+    rows = [(q, t, page, at, json.dumps({"id": i, "displayName": {"text": name}, "rating": 4.5, "types": []})) for q, t, page, at, i, name in pages]
+    places = ingest.parse_places(spark.createDataFrame(rows, "query string, included_type string, page_no int, position int, place_json string"))
+    found = ingest.ingest(listing_rows(spark, [dict(id=7, place_id="known", name="Stored")]), places.withColumn("search_seq", F.lit(1)), T0)
+    assert [(r.id, r.place_id, r.name, r.rating, r.types, r.search_query, r.raw_json) for r in found["inserted"].orderBy("id").collect()] == [
+        (8, "a", "No type", 4.5, None, "q", rows[1][-1]), (9, "", "Unknown", 4.5, None, "q", rows[5][-1])]
+    assert set(places.columns) < set(found["winners"].columns)
+
+
 def test_replayed_collect_inserts_nothing(spark):
     metros = spark.createDataFrame([(1, "Asha", "NC", 35.0, -82.0, 20000)], METRO_AREAS)
     log = spark.createDataFrame([], SEARCH_LOG)
