resolve_new_listings: count phone groups in one shuffle and move fewer stored listings

Symptom: resolve_new_listings shuffled about six times as many MB as its input has.
Evidence: listings were shuffled twice to count the organizations in each phone and building, though it only matters whether there is more than one; stored listings that no group can hold were shuffled too, and links of organizations that did not change were shuffled before they were dropped.
Fix: the smallest and largest organization of a group are compared instead of counting them, and both kinds of listings are dropped before the shuffle. All resolution jobs use the same group code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1254 -> 832 s, shuffle 3.15 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 4008 -> 3092 s, shuffle 23.63 -> 19.22 GB, spill 0.15 -> 0.15 GB, read 4.46 -> 4.46 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 1444 -> 1444 MB; with hot keys, at 1 GB of input CPU 1123 -> 1158 s, shuffle 3.11 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -109,11 +109,12 @@ def phone_address_groups(with_org1: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min("id").alias("seq"),
         F.min("org1").alias("min_org"),
+        F.max("org1").alias("max_org"),
         F.count("org1").alias("n_with_org"),
-        F.count_distinct("org1").alias("n_orgs"),
         F.max(name_choice()).alias("_best"),
     )
-    acting = groups.filter((F.col("n") >= 2) & ~((F.col("n_orgs") <= 1) & (F.col("n_with_org") == F.col("n"))))
+    together = (F.col("n_with_org") == F.col("n")) & (F.col("min_org") == F.col("max_org"))
+    acting = groups.filter((F.col("n") >= 2) & ~together)
     return acting.select(
         "phone_key", "address_key", "seq", "n",
         F.coalesce(F.col("min_org"), F.col("seq") * 4 + 2).alias("target"),

@@ -40,7 +40,9 @@ def update(links: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
 
     callable_ = "phone <> '' and phone_key is not null and address_key <> ''"
     touched = {"group": new.filter(callable_), "name": new.filter("domain is null")}
-    members = links.withColumn("new", F.lit(False)).select(arrived.columns)
+    # Stored listings that no group can hold stay where they are.
+    members = links.filter("domain is null or (phone_key is not null and address_key <> '')")
+    members = members.withColumn("new", F.lit(False)).select(arrived.columns)
     for kind, keys in COMMON.items():
         members = members.join(touched[kind].select(*keys).distinct().withColumn(f"in_{kind}", F.lit(True)), keys, "left")
     members = members.filter("in_group or (in_name and domain is null)")
@@ -56,8 +58,9 @@ def update(links: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
 
     moved = changed.select(F.col("organization_id").alias("org")).union(changed.select("_organization_id")).filter("org is not null").distinct()
     before = links.select("id", "address_key", F.col("organization_id").alias("before"))
-    stayed = before.join(changed.select("id"), "id", "left_anti").withColumn("after", F.col("before"))
-    states = stayed.join(moved.withColumnRenamed("org", "before"), "before", "left_semi").unionByName(
+    touched_before = before.join(moved.withColumnRenamed("org", "before"), "before", "left_semi")
+    stayed = touched_before.join(changed.select("id"), "id", "left_anti").withColumn("after", F.col("before"))
+    states = stayed.unionByName(
         changed.select("id", "address_key", F.col("organization_id").alias("before"), F.col("_organization_id").alias("after")))
     states = materialize(states.join(changed.select("id", "new"), "id", "left"))
     first = lambda side: states.filter(F.col(side).isNotNull()).groupBy(side).agg(F.min("id").alias(f"first_id_{side}"))

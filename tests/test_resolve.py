@@ -94,3 +94,15 @@ def test_close_buildings_are_met_by_shuffle_in_every_direction(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
     middle = [r for r in pairs.collect() if "5 oak st, x" in (r["key_a"], r["key_b"])]
     assert len(middle) == 8 and all(r["key_a"] < r["key_b"] for r in middle)
+
+
+def test_phone_groups_are_counted_in_one_shuffle(spark, capsys):
+    # Invented groups at one building: together, apart, one half and one wholly without organization, one alone, one listing twice.
+    groups = {"together": [5, 5], "apart": [5, 9], "half": [5, None], "none": [None, None], "alone": [5], "twice": [13, 13]}
+    rows = [(0 if phone == "twice" else i, "Oak", False, phone, phone, "1 oak st", org) for phone, orgs in groups.items() for i, org in enumerate(orgs, 1)]
+    rows += [(1, "Oak", False, "", "x", "1 oak st", 5), (2, "Oak", False, None, "x", "1 oak st", 9), (3, "Oak", False, "y", None, "1 oak st", 5)]
+    found = resolve.phone_address_groups(spark.createDataFrame(
+        rows, "id long, name string, is_provider boolean, phone string, phone_key string, address_key string, org1 long"))
+    assert {r.phone_key: (r.target, r.is_new) for r in found.collect()} == {"apart": (5, False), "half": (5, False), "none": (6, True)}
+    found.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange") == 1
